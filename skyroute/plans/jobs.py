@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyroute.functions.nulls import normalize_nulls
 from skyroute.operators import aggregates as agg
+from skyroute.operators import approx
 from skyroute.operators import network as net
 from skyroute.operators import quality as qa
 from skyroute.operators.cleaning import (
@@ -398,3 +399,20 @@ def analysis_panels(spark: SparkSession, base_dir: str) -> DataFrame:
 def formatted_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The printed summary figures as text."""
     return report.formatted_metrics(network_summary(spark, base_dir))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct airlines, airports and countries estimated with HyperLogLog++."""
+    return approx.approx_distinct_counts(_build(spark, base_dir).merged)
+
+
+def approx_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distance percentiles (10th to 99th) from mergeable quantile sketches."""
+    return approx.approx_quantiles(_distances(spark, base_dir), "distance_km")
+
+
+def approx_top_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airlines holding at least 1% of published routes, estimated without an exact group-by."""
+    return approx.heavy_hitters(_build(spark, base_dir).merged, "airline")
