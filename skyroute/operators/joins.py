@@ -38,6 +38,10 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     if dim_rows is not None and dim_rows <= max_broadcast_rows:
         joined = fact.join(F.broadcast(dim_k), fact[fact_key] == dim_k[key], how)
         return joined.drop(key)
+    if fact.isStreaming:
+        # A stream cannot be pre-aggregated to find hot keys; each micro-batch
+        # is joined to the static side as it is.
+        return fact.join(dim_k, fact[fact_key] == dim_k[key], how).drop(key)
     return _salted_join(fact, dim_k, fact_key, key, how, salt_buckets, hot_share)
 
 
