@@ -33,15 +33,18 @@ def parse_double(col: Column | str) -> Column:
 def parse_truncated_long(col: Column | str) -> Column:
     """The number truncated toward zero as a long, or null when unparseable or out of range.
 
-    Literals without an exponent are truncated on their digits, so ids past 2^53
-    stay exact; exponent forms go through a double.
+    Plain digit strings (the usual id) are cast directly; other literals without
+    an exponent are truncated on their digits, so ids past 2^53 stay exact;
+    exponent forms go through a double.
     """
     c = _col(col)
+    digits_only = c.rlike("^[0-9]{1,18}$")
     integer_part = F.regexp_extract(c, _SIGNED_INTEGER_PART, 1)
     from_digits = F.when(
         integer_part.rlike("[0-9]"), integer_part.try_cast("decimal(38,0)").try_cast("long")
     ).otherwise(F.lit(0).cast("long"))
     return (
-        F.when(c.rlike(_PLAIN_PATTERN), from_digits)
+        F.when(digits_only, c.cast("long"))
+        .when(c.rlike(_PLAIN_PATTERN), from_digits)
         .otherwise(parse_double(c).try_cast("long"))
     )

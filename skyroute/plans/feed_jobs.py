@@ -12,7 +12,7 @@ from skyroute.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from skyroute.schemas import AIRPORT_RAW_COLUMNS, MERGED_COLUMNS, ROLE_COLUMNS, ROUTE_RAW_COLUMNS
 from skyroute.session import warehouse_dir
 from skyroute.sources.published import publish_table
-from skyroute.sources.raw import FETCHES_TABLE, LINES_TABLE, table_path
+from skyroute.sources.raw import FETCHES_TABLE, LINES_TABLE, spread, table_path
 
 
 _ROLE_SOURCES = [src for src, _ in ROLE_COLUMNS]
@@ -21,7 +21,7 @@ _ROLE_SOURCES = [src for src, _ in ROLE_COLUMNS]
 def load_feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(feed_fetches, feed_lines)`` of a folder of tables."""
     return (spark.read.parquet(table_path(base_dir, FETCHES_TABLE)),
-            spark.read.parquet(table_path(base_dir, LINES_TABLE)))
+            spread(spark.read.parquet(table_path(base_dir, LINES_TABLE))))
 
 
 def _checked(spark: SparkSession, base_dir: str):

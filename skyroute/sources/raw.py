@@ -34,14 +34,28 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     ])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over every core when its scan yields fewer splits than the cluster has cores.
+
+    A small input stored as one Parquet row group scans as a single task, and
+    every later parse and join would run on one core. Such an input is spread
+    round-robin right after the scan (column pruning and filters still reach
+    the reader). An input that already scans as many splits is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_airports_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw airport fields from an all-text Parquet table."""
-    return _as_text(spark.read.parquet(path), AIRPORT_RAW_COLUMNS)
+    return spread(_as_text(spark.read.parquet(path), AIRPORT_RAW_COLUMNS))
 
 
 def read_routes_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw route fields from an all-text Parquet table."""
-    return _as_text(spark.read.parquet(path), ROUTE_RAW_COLUMNS)
+    return spread(_as_text(spark.read.parquet(path), ROUTE_RAW_COLUMNS))
 
 
 def load_raw_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
