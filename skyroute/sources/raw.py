@@ -76,8 +76,6 @@ def _read_headerless_csv(spark: SparkSession, path: str, schema, multi_line: boo
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .option("multiLine", str(multi_line).lower())
         .option("encoding", "UTF-8")
