@@ -149,23 +149,63 @@ def clean_routes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def route_stage_counts(raw: DataFrame) -> DataFrame:
-    """One row: ``read``, ``both_ids``, ``numeric_ids`` and ``direct`` (clean routes with 0 stops)."""
+def route_stage_metrics() -> list[Column]:
+    """Aggregate expressions for ``read``, ``both_ids``, ``numeric_ids`` and ``direct``."""
     both = is_present("source_airport_id") & is_present("dest_airport_id")
     numeric = (both & parse_truncated_long("source_airport_id").isNotNull()
                & parse_truncated_long("dest_airport_id").isNotNull())
     stops = F.coalesce(parse_truncated_long("stops"), F.lit(0).cast("long"))
-    return raw.agg(
+    return [
         F.count(F.lit(1)).alias("read"),
         F.count_if(both).alias("both_ids"),
         F.count_if(numeric).alias("numeric_ids"),
         F.count_if(numeric & (stops == 0)).alias("direct"),
-    )
+    ]
+
+
+def route_stage_counts(raw: DataFrame) -> DataFrame:
+    """One row: ``read``, ``both_ids``, ``numeric_ids`` and ``direct`` (clean routes with 0 stops)."""
+    return raw.agg(*route_stage_metrics())
 
 
 def check_routes(raw: DataFrame) -> dict[str, int]:
     """Run the route gates; return the stage counts or raise :class:`CleaningError`."""
-    counts = route_stage_counts(raw).first().asDict()
+    return validate_route_counts(route_stage_counts(raw).first().asDict())
+
+
+def clean_routes_counted(raw: DataFrame, observation) -> DataFrame:
+    """:func:`clean_routes`, with the route gate's counts collected by ``observation``.
+
+    Ids and stops are parsed once in a generated projection; the observation
+    only counts boolean flags of that projection, and the row filter runs above
+    it, so counting adds no extra pass and no second parse.
+    """
+    both = is_present("source_airport_id") & is_present("dest_airport_id")
+    typed = raw.select(
+        both.alias("__both"),
+        F.coalesce(null_token("airline"), F.lit(UNKNOWN_AIRLINE)).alias("airline"),
+        parse_truncated_long("airline_id").alias("airline_id"),
+        parse_truncated_long("source_airport_id").alias("source_airport_id"),
+        parse_truncated_long("dest_airport_id").alias("dest_airport_id"),
+        F.coalesce(parse_truncated_long("stops"), F.lit(0).cast("long")).alias("stops"),
+        null_token("equipment").alias("equipment"),
+    ).withColumn(
+        "__numeric",
+        F.col("__both") & F.col("source_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull(),
+    )
+    observed = typed.observe(
+        observation,
+        F.count(F.lit(1)).alias("read"),
+        F.count_if("__both").alias("both_ids"),
+        F.count_if("__numeric").alias("numeric_ids"),
+        F.count_if(F.col("__numeric") & (F.col("stops") == 0)).alias("direct"),
+    )
+    return observed.where("__numeric").select(*ROUTE_COLUMNS)
+
+
+def validate_route_counts(counts: dict) -> dict[str, int]:
+    """Raise :class:`CleaningError` naming the first route stage left without rows."""
+    counts = {k: int(v) for k, v in counts.items()}
     if counts["read"] == 0:
         raise CleaningError("routes_read: the route input has no rows")
     if counts["both_ids"] == 0:

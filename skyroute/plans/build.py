@@ -8,16 +8,27 @@ broadcast into the route joins.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import Observation
+
 from skyroute.operators.cleaning import (
     CleaningError, check_airports, check_routes, clean_airports, clean_routes,
+    clean_routes_counted, validate_route_counts,
 )
 from skyroute.operators.enrich import merge_routes, with_distance
 from skyroute.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
-from skyroute.sources.raw import load_raw_tables
+from skyroute.schemas import PUBLISHED_TABLE
+from skyroute.session import warehouse_dir
+from skyroute.sources.published import (
+    Published, TableMissingError, current_version, publish_table,
+)
+from skyroute.sources.raw import (
+    AIRPORTS_TABLE, ROUTES_TABLE, input_stamp, load_raw_tables, table_path,
+)
 
 
 @dataclass
@@ -64,3 +75,58 @@ def build_from_folder(spark: SparkSession, base_dir: str, **kwargs) -> RouteBuil
     """:func:`build_routes` over the airports_dat and routes_dat tables of a folder."""
     airports_raw, routes_raw = load_raw_tables(spark, base_dir)
     return build_routes(airports_raw, routes_raw, **kwargs)
+
+
+def publish_routes(airports_raw: DataFrame, routes_raw: DataFrame, root: str, stamp: str = "",
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[Published, RouteBuild]:
+    """Clean, join and publish in one pass over the routes.
+
+    The airport gate runs first (its count decides the join strategy). The
+    route gate's counts are collected by an observation on the raw routes
+    while the table is written, and checked, together with a non-empty result,
+    before the new version becomes current; a failed gate leaves the previous
+    version in place. The routes are therefore read once, not once per gate.
+    """
+    airport_counts = check_airports(airports_raw)
+    airports = clean_airports(airports_raw)
+    seen = Observation(f"route_gate_{uuid.uuid4().hex}")
+    routes = clean_routes_counted(routes_raw, seen)
+    merged = merge_routes(routes, airports, airport_counts["coordinates"], max_broadcast_rows)
+    route_counts: dict = {}
+
+    def gates(rows: int) -> None:
+        route_counts.update(validate_route_counts(seen.get))
+        if rows == 0:
+            raise CleaningError("merged: no route has an airport at both ends")
+
+    published = publish_table(merged, root, PUBLISHED_TABLE, stamp=stamp, check=gates)
+    build = RouteBuild(airports_raw, routes_raw, airports, clean_routes(routes_raw),
+                       airport_counts, route_counts, merged)
+    return published, build
+
+
+def publish_build(spark: SparkSession, base_dir: str, root: str | None = None) -> Published:
+    """Build from a folder's raw tables and publish the route table, stamped with its inputs."""
+    root = root or warehouse_dir(spark)
+    stamp = input_stamp(spark, [table_path(base_dir, AIRPORTS_TABLE), table_path(base_dir, ROUTES_TABLE)])
+    airports_raw, routes_raw = load_raw_tables(spark, base_dir)
+    return publish_routes(airports_raw, routes_raw, root, stamp)[0]
+
+
+def published_routes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The published route table for a folder's raw tables, rebuilt only when it is out of date.
+
+    The current version is reused when it was built from the same input files
+    (same paths, sizes and modification times); otherwise the build runs with
+    its gates and a new version is published first.
+    """
+    root = root or warehouse_dir(spark)
+    stamp = input_stamp(spark, [table_path(base_dir, AIRPORTS_TABLE), table_path(base_dir, ROUTES_TABLE)])
+    try:
+        path, current = current_version(spark, root, PUBLISHED_TABLE)
+        if current == stamp:
+            return spark.read.parquet(path)
+    except TableMissingError:
+        pass
+    airports_raw, routes_raw = load_raw_tables(spark, base_dir)
+    return spark.read.parquet(publish_routes(airports_raw, routes_raw, root, stamp)[0].path)

@@ -21,7 +21,7 @@ _ROLE_SOURCES = [src for src, _ in ROLE_COLUMNS]
 def load_feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(feed_fetches, feed_lines)`` of a folder of tables."""
     return (spark.read.parquet(table_path(base_dir, FETCHES_TABLE)),
-            spread(spark.read.parquet(table_path(base_dir, LINES_TABLE))))
+            spread(spark.read.parquet(table_path(base_dir, LINES_TABLE)), table_path(base_dir, LINES_TABLE)))
 
 
 def _checked(spark: SparkSession, base_dir: str):

@@ -21,11 +21,13 @@ from skyroute.operators.cleaning import (
     route_stage_counts,
 )
 from skyroute.operators.enrich import (
-    merge_routes, orphan_audit as orphan_counts, orphan_routes as orphan_route_rows,
+    merge_routes, orphan_audit as orphan_counts, orphan_routes as orphan_route_rows, with_distance,
 )
 from skyroute.plans import analysis as report
-from skyroute.plans.build import RouteBuild, build_from_folder, build_routes
-from skyroute.schemas import AIRPORTS_SCHEMA, PUBLISHED_TABLE, ROUTES_SCHEMA
+from skyroute.plans.build import (
+    RouteBuild, build_from_folder, build_routes, publish_build, published_routes,
+)
+from skyroute.schemas import AIRPORTS_SCHEMA, MERGED_COLUMNS, PUBLISHED_TABLE, ROUTES_SCHEMA
 from skyroute.session import materialize, warehouse_dir
 from skyroute.sources.published import (
     column_metadata, publish_table, read_published,
@@ -38,8 +40,13 @@ def _build(spark: SparkSession, base_dir: str) -> RouteBuild:
     return build_from_folder(spark, base_dir)
 
 
+def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published route rows for the folder's inputs (rebuilt only when out of date)."""
+    return published_routes(spark, base_dir)
+
+
 def _distances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _build(spark, base_dir).distances()
+    return with_distance(_merged(spark, base_dir))
 
 
 def _quarantine(df: DataFrame, name: str) -> DataFrame:
@@ -103,11 +110,10 @@ def staged_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merged_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the 22-column route table by full replacement, verify it, and return its rows."""
-    b = build_from_folder(spark, base_dir, require_merged=True)
     root = warehouse_dir(spark)
-    published = publish_table(b.merged, root, PUBLISHED_TABLE)
+    published = publish_build(spark, base_dir, root)
     stored = read_published(spark, root, PUBLISHED_TABLE)
-    if stored.columns != b.merged.columns:
+    if stored.columns != MERGED_COLUMNS:
         raise qa.QualityGateError(f"stored columns differ: {stored.columns}")
     actual = stored.count()
     if actual != published.rows:
@@ -122,22 +128,20 @@ def route_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The number of published route rows."""
-    return agg.row_count(_build(spark, base_dir).merged)
+    return agg.row_count(_merged(spark, base_dir))
 
 
 def table_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the route table, then list the stored table's columns in order with types."""
-    b = build_from_folder(spark, base_dir, require_merged=True)
     root = warehouse_dir(spark)
-    publish_table(b.merged, root, PUBLISHED_TABLE)
+    publish_build(spark, base_dir, root)
     return column_metadata(read_published(spark, root, PUBLISHED_TABLE))
 
 
 def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the route table and compare the rows written with the rows read back."""
-    b = build_from_folder(spark, base_dir, require_merged=True)
     root = warehouse_dir(spark)
-    published = publish_table(b.merged, root, PUBLISHED_TABLE)
+    published = publish_build(spark, base_dir, root)
     actual = spark.read.parquet(published.path).count()
     report = qa.load_reconciliation(spark, published.rows, actual)
     qa.raise_on_failed(report, "passed", "expected")
@@ -148,29 +152,29 @@ def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 15 airlines with the most published routes."""
-    return agg.top_by_key(_build(spark, base_dir).merged, "airline", 15)
+    return agg.top_by_key(_merged(spark, base_dir), "airline", 15)
 
 
 def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 15 departure countries with the most published routes."""
-    return agg.top_by_key(_build(spark, base_dir).merged, "source_country", 15)
+    return agg.top_by_key(_merged(spark, base_dir), "source_country", 15)
 
 
 def busiest_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 15 departure airport names with the most published routes (namesakes merge)."""
-    return agg.top_by_key(_build(spark, base_dir).merged, "source_airport_name", 15)
+    return agg.top_by_key(_merged(spark, base_dir), "source_airport_name", 15)
 
 
 def summary_top5(spark: SparkSession, base_dir: str) -> DataFrame:
     """The printed top-5 airlines and countries, labels cut and padded to 40 characters."""
-    merged = _build(spark, base_dir).merged
+    merged = _merged(spark, base_dir)
     return agg.summary_top5(agg.top_by_key(merged, "airline", 5),
                             agg.top_by_key(merged, "source_country", 5))
 
 
 def ranking_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart labels of the three rankings, cut to 25 or 30 characters."""
-    merged = _build(spark, base_dir).merged
+    merged = _merged(spark, base_dir)
     return agg.ranking_labels({
         "airlines": (agg.top_by_key(merged, "airline", 15), 25),
         "countries": (agg.top_by_key(merged, "source_country", 15), 25),
@@ -180,17 +184,17 @@ def ranking_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_counts_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published route counts per airline, departure country and departure airport name."""
-    return agg.route_counts_by_key(_build(spark, base_dir).merged)
+    return agg.route_counts_by_key(_merged(spark, base_dir))
 
 
 def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct airlines, departure airports, arrival airports and departure countries."""
-    return agg.distinct_counts(_build(spark, base_dir).merged)
+    return agg.distinct_counts(_merged(spark, base_dir))
 
 
 def direct_flight_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published routes with zero stops, as a count and a percentage."""
-    return agg.direct_flight_share(_build(spark, base_dir).merged)
+    return agg.direct_flight_share(_merged(spark, base_dir))
 
 
 def short_haul_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,27 +259,27 @@ def airline_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def domestic_international_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per departure country: domestic, international and unknown-destination routes."""
-    return net.domestic_international_split(_build(spark, base_dir).merged)
+    return net.domestic_international_split(_merged(spark, base_dir))
 
 
 def airport_degree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per airport id: outgoing and incoming routes and distinct neighbours."""
-    return net.airport_degree(_build(spark, base_dir).merged)
+    return net.airport_degree(_merged(spark, base_dir))
 
 
 def reciprocal_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per airline: directed airport pairs and how many are flown back."""
-    return net.reciprocal_routes(_build(spark, base_dir).merged)
+    return net.reciprocal_routes(_merged(spark, base_dir))
 
 
 def equipment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published routes per aircraft type code."""
-    return net.equipment_counts(_build(spark, base_dir).merged)
+    return net.equipment_counts(_merged(spark, base_dir))
 
 
 def airport_pair_competition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per unordered airport pair: routes and distinct airlines."""
-    return net.airport_pair_competition(_build(spark, base_dir).merged)
+    return net.airport_pair_competition(_merged(spark, base_dir))
 
 
 def missing_airport_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,7 +331,7 @@ def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     r_counts = route_stage_counts(routes_raw).first().asDict()
     merged_rows = None
     if a_counts["bad_id"] == 0:
-        merged_rows = _build(spark, base_dir).merged.count()
+        merged_rows = _merged(spark, base_dir).count()
     return qa.cleaning_funnel(spark, a_counts, r_counts, merged_rows)
 
 
@@ -379,11 +383,8 @@ def entry_busiest_airports(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report over the published table
 
 def _published(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and publish the route table, then read the whole stored table back."""
-    b = build_from_folder(spark, base_dir, require_merged=True)
-    root = warehouse_dir(spark)
-    publish_table(b.merged, root, PUBLISHED_TABLE)
-    return read_published(spark, root, PUBLISHED_TABLE)
+    """The whole stored route table for the folder's inputs, published first if out of date."""
+    return published_routes(spark, base_dir)
 
 
 def network_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,7 +406,7 @@ def formatted_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct airlines, airports and countries estimated with HyperLogLog++."""
-    return approx.approx_distinct_counts(_build(spark, base_dir).merged)
+    return approx.approx_distinct_counts(_merged(spark, base_dir))
 
 
 def approx_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,4 +416,4 @@ def approx_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airlines holding at least 1% of published routes, estimated without an exact group-by."""
-    return approx.heavy_hitters(_build(spark, base_dir).merged, "airline")
+    return approx.heavy_hitters(_merged(spark, base_dir), "airline")

@@ -30,34 +30,50 @@ class Published:
     path: str
     version: str
     rows: int
+    stamp: str = ""
 
 
 def _pointer(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/_current"
 
 
-def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> Published:
-    """Write ``df`` as a new version of table ``name`` under ``root`` and make it current."""
+def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
+                  stamp: str = "", check=None) -> Published:
+    """Write ``df`` as a new version of table ``name`` under ``root`` and make it current.
+
+    ``stamp`` records which inputs the version was built from; readers can
+    compare it with their own inputs to reuse the table instead of rebuilding it.
+    ``check``, given the number of rows written, runs after the write and before
+    the version becomes current; if it raises, the previous version stays current.
+    """
     spark = df.sparkSession
     version = run_id()
     path = f"{root.rstrip('/')}/{name}/version={version}"
     obs = Observation(f"publish_{name}_{version.replace('-', '_')}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).save(path)
     rows = int(obs.get["rows"])
-    (spark.createDataFrame([(version,)], "value string")
+    if check is not None:
+        check(rows)
+    (spark.createDataFrame([(f"{version}\t{stamp}",)], "value string")
      .coalesce(1).write.mode("overwrite").text(_pointer(root, name)))
-    return Published(name, path, version, rows)
+    return Published(name, path, version, rows, stamp)
 
 
-def current_path(spark: SparkSession, root: str, name: str) -> str:
-    """The folder of the current version of a published table."""
+def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """``(folder, stamp)`` of the current version of a published table."""
     try:
         row = spark.read.text(_pointer(root, name)).first()
     except Exception as exc:
         raise TableMissingError(f"table {name} has not been published under {root}") from exc
     if row is None:
         raise TableMissingError(f"table {name} has no current version under {root}")
-    return f"{root.rstrip('/')}/{name}/version={row['value'].strip()}"
+    version, _, stamp = row["value"].partition("\t")
+    return f"{root.rstrip('/')}/{name}/version={version.strip()}", stamp
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of the current version of a published table."""
+    return current_version(spark, root, name)[0]
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -34,28 +34,54 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     ])
 
 
-def spread(df: DataFrame) -> DataFrame:
+_spread_copies: dict = {}
+
+
+def input_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """One text naming the inputs and their files' sizes and modification times."""
+    return ";".join(f"{p}|{'|'.join(map(str, _file_stamp(spark, p)))}" for p in paths)
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple:
+    """Size and modification time of the files under ``path``, without reading their content."""
+    meta = spark.read.format("binaryFile").load(path).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("modified")).first()
+    return (int(meta["files"]), int(meta["bytes"] or 0), str(meta["modified"]))
+
+
+def spread(df: DataFrame, source_path: str | None = None) -> DataFrame:
     """``df`` split over every core when its scan yields fewer splits than the cluster has cores.
 
     A small input stored as one Parquet row group scans as a single task, and
     every later parse and join would run on one core. Such an input is spread
-    round-robin right after the scan (column pruning and filters still reach
-    the reader). An input that already scans as many splits is returned unchanged.
+    round-robin once per session and checkpointed; later jobs of the session
+    reuse that copy while the file's size and modification time are unchanged.
+    An input that already scans as many splits is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if source_path is None:
+        return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    key = (spark.sparkContext.applicationId, source_path, tuple(df.columns),
+           _file_stamp(spark, source_path))
+    if key not in _spread_copies:
+        if df.rdd.getNumPartitions() >= cores:
+            _spread_copies[key] = df
+        else:
+            from skyroute.session import materialize
+            _spread_copies[key] = materialize(df.repartition(cores))
+    return _spread_copies[key]
 
 
 def read_airports_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw airport fields from an all-text Parquet table."""
-    return spread(_as_text(spark.read.parquet(path), AIRPORT_RAW_COLUMNS))
+    return spread(_as_text(spark.read.parquet(path), AIRPORT_RAW_COLUMNS), path)
 
 
 def read_routes_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw route fields from an all-text Parquet table."""
-    return spread(_as_text(spark.read.parquet(path), ROUTE_RAW_COLUMNS))
+    return spread(_as_text(spark.read.parquet(path), ROUTE_RAW_COLUMNS), path)
 
 
 def load_raw_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
