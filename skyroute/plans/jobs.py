@@ -8,6 +8,8 @@ warehouse folder; published tables are versioned (see ``sources.published``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroute.functions.nulls import normalize_nulls
@@ -16,7 +18,7 @@ from skyroute.operators import approx
 from skyroute.operators import network as net
 from skyroute.operators import quality as qa
 from skyroute.operators.cleaning import (
-    airport_stage_counts, clean_airports, clean_routes, parsed_route_ids as parse_ids,
+    AIRPORT_STEPS, ROUTE_STEPS, airport_stage_counts, clean_airports, clean_routes, parsed_route_ids as parse_ids,
     rejected_airports as rejected_airport_rows, rejected_routes as rejected_route_rows,
     route_stage_counts,
 )
@@ -35,6 +37,8 @@ from skyroute.sources.published import (
 from skyroute.sources.raw import load_raw_tables
 from skyroute.sources.staged import read_staged_csv, write_staged_csv
 
+log = logging.getLogger(__name__)
+
 
 def _build(spark: SparkSession, base_dir: str) -> RouteBuild:
     return build_from_folder(spark, base_dir)
@@ -64,15 +68,38 @@ def normalize_nulls_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_nulls(airports_raw)
 
 
+def _report_funnel(name: str, counts: dict, steps: list[tuple[int, str]]) -> None:
+    """Log rows kept and removed by each cleaning step (gate counts are keyed by step name)."""
+    previous = None
+    for _, step in steps:
+        kept = counts[step]
+        removed = 0 if previous is None else previous - kept
+        log.info("%s %s: %d kept, %d removed", name, step, kept, removed)
+        previous = kept
+
+
 def clean_airports_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed airports behind the airport gates."""
+    """Typed airports behind the airport gates, also written as the staged airport table.
+
+    Rows kept and removed by each rule are logged; the staged table is headed
+    CSV under the warehouse's ``staged`` folder, replaced on every run.
+    """
     b = _build(spark, base_dir)
+    _report_funnel("airports", b.airport_counts, AIRPORT_STEPS)
+    write_staged_csv(b.airports, f"{warehouse_dir(spark)}/staged/airports")
     return b.airports
 
 
 def clean_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed routes behind the route gates."""
+    """Typed routes behind the route gates, also written as the staged route table.
+
+    Rows kept and removed by each rule, and the direct routes before the joins,
+    are logged.
+    """
     b = _build(spark, base_dir)
+    _report_funnel("routes", b.route_counts, ROUTE_STEPS)
+    log.info("routes direct (0 stops) before the joins: %d", b.route_counts["direct"])
+    write_staged_csv(b.routes, f"{warehouse_dir(spark)}/staged/routes")
     return b.routes
 
 
@@ -112,6 +139,10 @@ def merged_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the 22-column route table by full replacement, verify it, and return its rows."""
     root = warehouse_dir(spark)
     published = publish_build(spark, base_dir, root)
+    b = _build(spark, base_dir)
+    orphans = orphan_counts(b.routes, b.airports, b.airport_rows).first()
+    log.info("routes without a source airport: %d, without a destination airport: %d, either: %d",
+             orphans["no_source"], orphans["no_dest"], orphans["either"])
     stored = read_published(spark, root, PUBLISHED_TABLE)
     if stored.columns != MERGED_COLUMNS:
         raise qa.QualityGateError(f"stored columns differ: {stored.columns}")
