@@ -166,3 +166,17 @@ def test_repeated_airport_id_multiplies_routes(spark):
     b = build_routes(airports, routes)
     # Airport 1 is now held twice: routes touching it once double, the self-route quadruples.
     assert b.merged.where(F.col("source_airport_id") == 1).count() == 2 * 2 + 2 + 4 + 2
+
+
+def test_full_refresh_from_csv_files(spark):
+    from skyroute.plans.refresh import full_refresh
+    root = tempfile.mkdtemp(prefix="refresh-")
+    a, r = _write(AIRPORTS), _write(ROUTES)
+    with pytest.raises(Exception, match="quality gate failed"):
+        full_refresh(spark, a, r, root=root, fmt="csv")
+    first = full_refresh(spark, a, r, root=root, min_bytes=1, min_rows=1, fmt="csv")
+    again = full_refresh(spark, a, r, root=root, min_bytes=1, min_rows=1, fmt="csv")
+    assert first.count() == 7
+    assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+    summary = spark.read.text(f"{root}/refresh/network_summary/_current").first()
+    assert summary is not None
