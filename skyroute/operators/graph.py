@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroute.session import materialize
+from skyroute.session import materialize, run_id
 
 MAX_BROADCAST_VERTICES = 2_000_000
 DAMPING = 0.85
@@ -97,6 +97,55 @@ def min_legs(edges: DataFrame, origin: int, max_rounds: int = 10_000) -> DataFra
     return visited.select(F.col("v").alias("airport_id"), F.col("legs").cast("int"))
 
 
+def all_pairs_min_legs(edges: DataFrame, max_rounds: int = 10_000,
+                       max_broadcast_edges: int = 5_000_000) -> DataFrame:
+    """Fewest edges between every ordered pair of airports (``origin_airport_id``, ``airport_id``, ``legs``).
+
+    One breadth-first search per airport, all run together: round k joins the
+    level-k pairs (origin, airport) with the edge list, keeps the (origin, next
+    airport) pairs not reached before, and appends them as level k + 1. Every
+    airport reaches itself with 0 legs; pairs that are not connected get no row.
+
+    Reached pairs go to a table in the warehouse folder, partitioned by level
+    and bucketed on the pair. Each pair is written once, when first reached;
+    each round reads its frontier by partition pruning, and the anti-join
+    against everything reached so far reads the buckets in place, so only the
+    new candidate pairs are shuffled (after a map-side de-duplication). The
+    edge list is broadcast only while its counted size is under
+    ``max_broadcast_edges``; past that the frontier is shuffled on the middle
+    airport and adaptive execution splits hub airports. The result has one row
+    per connected pair, growing with the square of the airport count: it is a
+    table to write out, not to collect.
+    """
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = materialize(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.col("src").alias("v"), F.col("dst").alias("w")))
+    step_edges = F.broadcast(links) if links.count() <= max_broadcast_edges else links
+    table = f"all_pairs_min_legs_{run_id().replace('-', '_').lower()}"
+
+    def append(pairs: DataFrame, level: int) -> None:
+        (pairs.select("o", "v", F.lit(level).alias("legs"))
+         .write.mode("append").format("parquet")
+         .partitionBy("legs").bucketBy(buckets, "o", "v").saveAsTable(table))
+
+    append(vertices_of(edges).select(F.col("v").alias("o"), "v"), 0)
+    for k in range(1, max_rounds + 1):
+        reached = spark.table(table)
+        frontier = reached.where(F.col("legs") == k - 1).select("o", "v")
+        step = (
+            frontier.join(step_edges, "v")
+            .select("o", F.col("w").alias("v"))
+            .distinct()
+            .join(reached.select("o", "v"), ["o", "v"], "left_anti")
+        )
+        append(step, k)
+        if spark.table(table).where(F.col("legs") == k).isEmpty():
+            break
+    return spark.table(table).select(F.col("o").alias("origin_airport_id"),
+                                     F.col("v").alias("airport_id"), F.col("legs").cast("int"))
+
+
 # ---------------------------------------------------------------- weighted shortest paths
 
 def weighted_edges(distances: DataFrame) -> DataFrame:

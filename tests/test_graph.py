@@ -1,10 +1,17 @@
-"""Graph algorithms checked against plain-Python brute force on small made-up networks."""
+"""Graph algorithms checked against plain-Python brute force on small made-up networks and the test tables."""
 
 import heapq
 import math
+import os
 from collections import defaultdict, deque
 
+import pytest
+
+from pyspark.sql import functions as F
+
+from conftest import data_dir
 from skyroute.operators import graph
+from skyroute.plans import graph_jobs
 
 EDGES = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 5), (6, 7), (8, 6), (1, 2), (9, 9), (2, 10)]
 WEIGHTS = {(1, 2): 5.0, (2, 3): 1.0, (3, 1): 2.0, (3, 4): 7.0, (4, 5): 1.5, (6, 7): 1.0,
@@ -80,3 +87,67 @@ def test_two_leg_reach(spark):
         one = adj[a] - {a}
         two = (one | {c for b in one for c in adj[b]}) - {a}
         assert out[a] == (len(one), len(two))
+
+
+def test_all_pairs_min_legs(spark):
+    out = {(r.origin_airport_id, r.airport_id): r.legs
+           for r in graph.all_pairs_min_legs(_edges(spark)).collect()}
+    adj = defaultdict(set)
+    for a, b in EDGES:
+        adj[a].add(b)
+    expected = {}
+    for origin in {v for e in EDGES for v in e}:
+        seen, todo = {origin: 0}, deque([origin])
+        while todo:
+            v = todo.popleft()
+            for w in adj[v]:
+                if w not in seen:
+                    seen[w] = seen[v] + 1
+                    todo.append(w)
+        expected.update({(origin, v): d for v, d in seen.items()})
+    assert out == expected
+
+
+def test_all_pairs_agrees_with_single_origin(spark):
+    pairs = graph.all_pairs_min_legs(_edges(spark))
+    for origin in (1, 6):
+        one = {r.airport_id: r.legs for r in graph.min_legs(_edges(spark), origin).collect()}
+        many = {r.airport_id: r.legs for r in pairs.where(f"origin_airport_id = {origin}").collect()}
+        assert one == many
+
+
+def _published_bfs(spark, base):
+    """Per origin: airport -> legs, by plain breadth-first search over the collected edge list."""
+    adj = defaultdict(set)
+    nodes = set()
+    for r in graph_jobs._edges(spark, base).collect():
+        nodes.update((r.src, r.dst))
+        if r.src != r.dst:
+            adj[r.src].add(r.dst)
+    for origin in nodes:
+        seen, todo = {origin: 0}, deque([origin])
+        while todo:
+            v = todo.popleft()
+            for w in adj[v]:
+                if w not in seen:
+                    seen[w] = seen[v] + 1
+                    todo.append(w)
+        yield origin, seen
+
+
+def test_all_pairs_on_published_routes(spark):
+    base = os.path.join(data_dir(), "sf0.001")
+    expected = {(o, v): d for o, seen in _published_bfs(spark, base) for v, d in seen.items()}
+    out = graph_jobs.all_pairs_min_legs(spark, base)
+    assert out.columns == ["origin_airport_id", "airport_id", "legs"]
+    got = {(r.origin_airport_id, r.airport_id): r.legs for r in out.collect()}
+    assert got == expected
+
+
+def test_all_pairs_per_origin_totals_on_odd_rows(spark):
+    base = os.path.join(data_dir(), "odd")
+    expected = {o: (len(seen), sum(seen.values())) for o, seen in _published_bfs(spark, base)}
+    totals = graph_jobs.all_pairs_min_legs(spark, base).groupBy("origin_airport_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("legs").alias("s"))
+    got = {r.origin_airport_id: (r.n, r.s) for r in totals.collect()}
+    assert got == expected
