@@ -251,3 +251,62 @@ def preview_rows(airports: DataFrame, merged: DataFrame, routes_shown: int = 3)
         F.to_json(F.struct(*merged.columns)).alias("row"),
     )
     return first_airport.unionByName(routes_part)
+
+
+def airport_hub_dependency(merged: DataFrame) -> DataFrame:
+    """Per airline: its busiest airport and the share of its routes that touch it.
+
+    A route touches its departure and its arrival airport (a route back to its
+    own airport touches one). The busiest airport is the one touched by most of
+    the airline's routes, the smallest id on ties. Counts are per (airline,
+    airport) pair with map-side partial sums, so an airline holding a large
+    part of all routes is spread over as many tasks as its airports.
+    """
+    touches = merged.select(
+        "airline",
+        F.explode(F.array_distinct(F.array("source_airport_id", "dest_airport_id"))).alias("airport_id"),
+    ).groupBy("airline", "airport_id").agg(F.count(F.lit(1)).alias("touching"))
+    hub = touches.groupBy("airline").agg(
+        F.max(F.struct(F.col("touching"), (-F.col("airport_id")).alias("neg_id"))).alias("best"))
+    routes = merged.groupBy("airline").agg(F.count(F.lit(1)).alias("routes"))
+    return routes.join(hub, routes["airline"].eqNullSafe(hub["airline"])).select(
+        routes["airline"], "routes",
+        (-F.col("best.neg_id")).alias("hub_airport_id"),
+        F.col("best.touching").alias("hub_routes"),
+        (F.col("best.touching") / F.col("routes")).alias("hub_share"),
+    )
+
+
+# Country pairs with fewer routes than this have no median worth comparing with.
+OUTLIER_MIN_PAIR_ROUTES = 5
+# A route is an outlier when its distance is more than this many times the pair's
+# median distance, or less than the median divided by it.
+OUTLIER_RATIO = 3.0
+
+
+def route_distance_outliers(distances: DataFrame, min_pair_routes: int = OUTLIER_MIN_PAIR_ROUTES,
+                            ratio: float = OUTLIER_RATIO) -> DataFrame:
+    """Routes whose distance is far from the median distance of their country pair.
+
+    Routes between the same two countries should have comparable lengths; a
+    route several times longer or shorter than its pair's median usually has an
+    airport with wrong coordinates. Only pairs with at least
+    ``min_pair_routes`` routes and a positive median are judged. The median is
+    the exact distributed one; the per-pair medians are joined back on the pair,
+    and adaptive execution broadcasts them when their measured size is small.
+    """
+    keyed = distances.where(F.col("source_country").isNotNull() & F.col("dest_country").isNotNull()
+                            & F.col("distance_km").isNotNull())
+    pair = ["source_country", "dest_country"]
+    counts = keyed.groupBy(*pair).agg(F.count(F.lit(1)).alias("pair_routes")) \
+        .where(F.col("pair_routes") >= min_pair_routes)
+    medians = exact_median(keyed.join(counts.select(*pair), pair, "left_semi"), "distance_km", pair,
+                           alias="pair_median_km", broadcast_groups=False)
+    judged = keyed.join(medians.where(F.col("pair_median_km") > 0), pair).join(counts, pair)
+    far = (F.col("distance_km") > F.col("pair_median_km") * ratio) | \
+        (F.col("distance_km") < F.col("pair_median_km") / ratio)
+    return judged.where(far).select(
+        "airline", "airline_id", "source_airport_id", "dest_airport_id", *pair,
+        "distance_km", "pair_median_km", "pair_routes",
+        (F.col("distance_km") / F.col("pair_median_km")).alias("ratio"),
+    )

@@ -286,6 +286,16 @@ def airline_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return net.airline_profile(_distances(spark, base_dir))
 
 
+def airport_hub_dependency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airline: its busiest airport and the share of its routes touching it."""
+    return net.airport_hub_dependency(_merged(spark, base_dir))
+
+
+def route_distance_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes several times longer or shorter than the median of their country pair."""
+    return net.route_distance_outliers(materialize(_distances(spark, base_dir)))
+
+
 # ---------------------------------------------------------------- network views
 
 def domestic_international_split(spark: SparkSession, base_dir: str) -> DataFrame:
