@@ -11,6 +11,8 @@ only while the airport count (counted, not estimated) is under a bound.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,13 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
 
 # ---------------------------------------------------------------- components
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per airport: ``component``, the smallest id of its undirected connected part, and ``size``.
 
     Labels start as the airport's own id. Each round takes the smallest label
     among an airport and its neighbours, then jumps every label to its own
     label's label, which halves the remaining distance; rounds stop when no label changes.
+    Labels only decrease, so the rounds always end.
     """
     und = materialize(
         edges.where(F.col("src") != F.col("dst"))
@@ -53,7 +56,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     labels = materialize(vertices_of(edges).select("v", F.col("v").alias("label")))
     n = labels.count()
-    for _ in range(max_rounds):
+    while True:
         lab = _small(labels, n)
         offered = und.join(lab.withColumnRenamed("v", "a"), "a").select(
             F.col("b").alias("v"), F.col("label"))
@@ -74,8 +77,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 # ---------------------------------------------------------------- breadth-first search
 
-def min_legs(edges: DataFrame, origin: int, max_rounds: int = 10_000) -> DataFrame:
-    """Fewest edges from ``origin`` to every reachable airport (``airport_id``, ``legs``)."""
+def min_legs(edges: DataFrame, origin: int) -> DataFrame:
+    """Fewest edges from ``origin`` to every reachable airport (``airport_id``, ``legs``).
+
+    Rounds run until a round reaches no new airport, which happens after at most
+    as many rounds as there are airports.
+    """
     spark = edges.sparkSession
     out_edges = materialize(edges.where(F.col("src") != F.col("dst")).repartition("src"))
     present = edges.where((F.col("src") == origin) | (F.col("dst") == origin)).limit(1).count() > 0
@@ -83,7 +90,7 @@ def min_legs(edges: DataFrame, origin: int, max_rounds: int = 10_000) -> DataFra
         return spark.createDataFrame([], "airport_id bigint, legs int")
     visited = materialize(spark.createDataFrame([(origin, 0)], "v bigint, legs int"))
     frontier = visited
-    for k in range(1, max_rounds + 1):
+    for k in itertools.count(1):
         step = (
             frontier.join(out_edges, frontier["v"] == out_edges["src"])
             .select(F.col("dst").alias("v")).distinct()
@@ -97,14 +104,14 @@ def min_legs(edges: DataFrame, origin: int, max_rounds: int = 10_000) -> DataFra
     return visited.select(F.col("v").alias("airport_id"), F.col("legs").cast("int"))
 
 
-def all_pairs_min_legs(edges: DataFrame, max_rounds: int = 10_000,
-                       max_broadcast_edges: int = 5_000_000) -> DataFrame:
+def all_pairs_min_legs(edges: DataFrame, max_broadcast_edges: int = 5_000_000) -> DataFrame:
     """Fewest edges between every ordered pair of airports (``origin_airport_id``, ``airport_id``, ``legs``).
 
     One breadth-first search per airport, all run together: round k joins the
     level-k pairs (origin, airport) with the edge list, keeps the (origin, next
     airport) pairs not reached before, and appends them as level k + 1. Every
     airport reaches itself with 0 legs; pairs that are not connected get no row.
+    Rounds run until a round reaches no new pair.
 
     Reached pairs go to a table in the warehouse folder, partitioned by level
     and bucketed on the pair. Each pair is written once, when first reached;
@@ -130,7 +137,7 @@ def all_pairs_min_legs(edges: DataFrame, max_rounds: int = 10_000,
          .partitionBy("legs").bucketBy(buckets, "o", "v").saveAsTable(table))
 
     append(vertices_of(edges).select(F.col("v").alias("o"), "v"), 0)
-    for k in range(1, max_rounds + 1):
+    for k in itertools.count(1):
         reached = spark.table(table)
         frontier = reached.where(F.col("legs") == k - 1).select("o", "v")
         step = (
@@ -155,11 +162,12 @@ def weighted_edges(distances: DataFrame) -> DataFrame:
         F.min("distance_km").alias("w"))
 
 
-def shortest_km(wedges: DataFrame, origin: int, max_rounds: int = 100_000) -> DataFrame:
+def shortest_km(wedges: DataFrame, origin: int) -> DataFrame:
     """Least total distance from ``origin`` to every reachable airport (``airport_id``, ``km``).
 
     Bellman-Ford over the frontier: each round relaxes only the edges leaving
-    airports whose distance improved in the previous round.
+    airports whose distance improved in the previous round. Distances are not
+    negative, so rounds end once no distance improves.
     """
     spark = wedges.sparkSession
     edges = materialize(wedges.where((F.col("src") != F.col("dst")) & F.col("w").isNotNull())
@@ -169,7 +177,7 @@ def shortest_km(wedges: DataFrame, origin: int, max_rounds: int = 100_000) -> Da
         return spark.createDataFrame([], "airport_id bigint, km double")
     dist = materialize(spark.createDataFrame([(origin, 0.0)], "v bigint, d double"))
     frontier = dist
-    for _ in range(max_rounds):
+    while True:
         offers = (
             frontier.join(edges, frontier["v"] == edges["src"])
             .groupBy(F.col("dst").alias("v")).agg(F.min(F.col("d") + F.col("w")).alias("d"))
