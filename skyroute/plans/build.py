@@ -105,12 +105,22 @@ def publish_routes(airports_raw: DataFrame, routes_raw: DataFrame, root: str, st
     return published, build
 
 
-def publish_build(spark: SparkSession, base_dir: str, root: str | None = None) -> Published:
-    """Build from a folder's raw tables and publish the route table, stamped with its inputs."""
+def publish_folder(spark: SparkSession, base_dir: str,
+                   root: str | None = None) -> tuple[Published, RouteBuild]:
+    """Build from a folder's raw tables and publish the route table, stamped with its inputs.
+
+    Returns the publication and the build, whose gate counts and cleaned
+    tables later reports reuse instead of cleaning the inputs again.
+    """
     root = root or warehouse_dir(spark)
     stamp = input_stamp(spark, [table_path(base_dir, AIRPORTS_TABLE), table_path(base_dir, ROUTES_TABLE)])
     airports_raw, routes_raw = load_raw_tables(spark, base_dir)
-    return publish_routes(airports_raw, routes_raw, root, stamp)[0]
+    return publish_routes(airports_raw, routes_raw, root, stamp)
+
+
+def publish_build(spark: SparkSession, base_dir: str, root: str | None = None) -> Published:
+    """Build from a folder's raw tables and publish the route table, stamped with its inputs."""
+    return publish_folder(spark, base_dir, root)[0]
 
 
 def published_routes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

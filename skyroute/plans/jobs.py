@@ -27,7 +27,7 @@ from skyroute.operators.enrich import (
 )
 from skyroute.plans import analysis as report
 from skyroute.plans.build import (
-    RouteBuild, build_from_folder, build_routes, publish_build, published_routes,
+    RouteBuild, build_from_folder, build_routes, publish_build, publish_folder, published_routes,
 )
 from skyroute.schemas import AIRPORTS_SCHEMA, MERGED_COLUMNS, PUBLISHED_TABLE, ROUTES_SCHEMA
 from skyroute.session import materialize, warehouse_dir
@@ -138,8 +138,7 @@ def staged_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def merged_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the 22-column route table by full replacement, verify it, and return its rows."""
     root = warehouse_dir(spark)
-    published = publish_build(spark, base_dir, root)
-    b = _build(spark, base_dir)
+    published, b = publish_folder(spark, base_dir, root)
     orphans = orphan_counts(b.routes, b.airports, b.airport_rows).first()
     log.info("routes without a source airport: %d, without a destination airport: %d, either: %d",
              orphans["no_source"], orphans["no_dest"], orphans["either"])
