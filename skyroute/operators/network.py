@@ -292,17 +292,18 @@ def route_distance_outliers(distances: DataFrame, min_pair_routes: int = OUTLIER
     route several times longer or shorter than its pair's median usually has an
     airport with wrong coordinates. Only pairs with at least
     ``min_pair_routes`` routes and a positive median are judged. The median is
-    the exact distributed one; the per-pair medians are joined back on the pair,
-    and adaptive execution broadcasts them when their measured size is small.
+    the exact distributed one, computed for every pair in the same passes; the
+    per-pair counts and medians are joined back on the pair, and adaptive
+    execution broadcasts them when their measured size is small. Persist
+    ``distances`` first: it is read several times.
     """
     keyed = distances.where(F.col("source_country").isNotNull() & F.col("dest_country").isNotNull()
                             & F.col("distance_km").isNotNull())
     pair = ["source_country", "dest_country"]
     counts = keyed.groupBy(*pair).agg(F.count(F.lit(1)).alias("pair_routes")) \
         .where(F.col("pair_routes") >= min_pair_routes)
-    medians = exact_median(keyed.join(counts.select(*pair), pair, "left_semi"), "distance_km", pair,
-                           alias="pair_median_km", broadcast_groups=False)
-    judged = keyed.join(medians.where(F.col("pair_median_km") > 0), pair).join(counts, pair)
+    medians = exact_median(keyed, "distance_km", pair, alias="pair_median_km", broadcast_groups=False)
+    judged = keyed.join(counts, pair).join(medians.where(F.col("pair_median_km") > 0), pair)
     far = (F.col("distance_km") > F.col("pair_median_km") * ratio) | \
         (F.col("distance_km") < F.col("pair_median_km") / ratio)
     return judged.where(far).select(
