@@ -101,3 +101,17 @@ def test_daily_merge_is_idempotent(spark):
     rows = sorted(tuple(r) for r in again.collect())
     assert rows == sorted(tuple(r) for r in t2.collect())
     assert rows == [("m", "XA", "1", "2", "", "1", "738", d1)]
+
+
+def test_input_checks_keep_order_and_fail_missing_or_small_inputs(spark, tmp_path):
+    from skyroute.operators import quality as qa
+
+    big = tmp_path / "big.csv"
+    big.write_text("".join(f"{i},made-up row for the test\n" for i in range(200)))
+    small = tmp_path / "small.csv"
+    small.write_text("1,x\n")
+    paths = {"missing": str(tmp_path / "absent.csv"), "small": str(small), "big": str(big)}
+    rows = qa.text_file_checks(spark, paths).collect()
+    assert [r.input for r in rows] == ["missing", "small", "big"]
+    assert [(r.exists, r.passed) for r in rows] == [(False, False), (True, False), (True, True)]
+    assert rows[2].rows == 200 and rows[2].bytes == big.stat().st_size
