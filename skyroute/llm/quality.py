@@ -10,12 +10,14 @@ tokens learns these likelihoods and then judges every text.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIT_ROWS = 3_000
@@ -24,26 +26,50 @@ KEEP_FROM = 0.5
 TABLE_WORDS = 500_000
 
 
-def objections(text: Column) -> list[Column]:
-    """Whether each labeller objects to a text. Their limits only have to be right more often than not."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.regexp_count(text, F.lit(r"\S+"))
-
-    def more(pattern: str, limit: float, of: Column = words) -> Column:
-        return F.coalesce(F.regexp_count(text, F.lit(pattern)) > of * F.lit(limit) + 1, F.lit(False))
-
-    return [
-        more(r"[^\p{L}\p{N}\s.,;:!?'\"()-]", 0.05, F.length(text)),  # symbols
-        more(r"[^\p{L}\p{N}\s]{3}(?:\s|$)", 0.1),  # words that end in symbols
-        more(r"(?:^|\s)[|\t]", 0.1),  # table cells
-        more(r"(?:^|\s)[^\p{L}\p{N}\s]+(?=\s|$)", 0.15),  # words without letters or digits
-        more(r"(?:^|\s)(\S++)(?=\s++\1(?:\s|$))", 0.2),  # words said twice
-        more(r"(?:^|\s)(\S++)(?=\s++\1\s++\1(?:\s|$))", 0.1),  # and three times
-        more(r"\p{Lu}\p{Lu}", 0.5),  # capitals
-        more(r"\p{Lu}", 0.5, F.length(text)),
-        more(r"[.!?](?:\s|$)", 0.5),  # sentences of a word or two
-        more(r"[!?]{2}", 0.2),  # shouting
+_SYMBOL = re.compile(r"[^\w.,;:!?'\"()-]")
+_FIELD_BITS = 32
+
+
+def _token_marks(token: str) -> int:
+    """What the labellers count in a token, as fields of one number, so that a text's counts are one sum."""
+    wordless = not any(map(str.isalnum, token))
+    fields = [
+        len(_SYMBOL.findall(token)),
+        len(token) > 3 and not any(map(str.isalnum, token[-3:])),
+        token[0] in "|\t",
+        wordless,
+        len(token) > 1 and token[:2].isupper() and token[:2].isalpha(),
+        sum(map(str.isupper, token)),
+        token[-1] in ".!?",
+        "!!" in token or "??" in token,
+        len(token),
     ]
+    return sum(int(n) << (_FIELD_BITS * i) for i, n in enumerate(fields))
+
+
+class Labellers(dict):
+    """The labellers, which object (1) to a text or don't (0); their limits needn't always be right."""
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= TABLE_WORDS:
+            self.clear()
+        self[token] = marks = _token_marks(token)
+        return marks
+
+    def objections(self, text: str) -> str:
+        tokens = text.split()
+        total = sum(map(self.__getitem__, tokens))
+        symbols, tails, cells, wordless, capitals, upper, stops, shouts, size = (
+            (total >> (_FIELD_BITS * i)) & ((1 << _FIELD_BITS) - 1) for i in range(9))
+        words, twice = len(tokens), _repeats(tokens)
+        thrice = sum(a == b == c for a, b, c in zip(tokens, tokens[1:], tokens[2:])) if twice else 0
+        return "".join("01"[objects] for objects in (
+            symbols > 0.05 * size + 1, tails > 0.1 * words + 1,
+            cells > 0.1 * words + 1, wordless > 0.15 * words + 1,
+            twice > 0.2 * words + 1, thrice > 0.1 * words + 1,
+            capitals > 0.5 * words + 1, upper > 0.5 * size + 1,
+            stops > 0.5 * words + 1, shouts > 0.2 * words + 1,
+        ))
 
 
 def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500) -> np.ndarray:
@@ -143,13 +169,23 @@ def score_quality(docs: DataFrame, keep_from: float = KEEP_FROM, fit_rows: int =
     """
     rows = docs.select(F.col(key).alias("k"), F.col(text).cast("string").alias("t"))
     filled = rows.where(F.length("t") > 0)
-    voted = filled.select("k", "t", F.array(*objections(F.col("t"))).alias("votes"))
-    counted = voted.groupBy("votes").count().collect()  # at most 2 ** labellers rows
-    patterns = np.array([r["votes"] for r in counted]).reshape(len(counted), -1)
-    good = label_model(patterns, np.array([r["count"] for r in counted], float))
-    likely = {tuple(p): g for p, g in zip(patterns.tolist(), good)}
-    sample = voted.orderBy(F.xxhash64("k", "t")).limit(fit_rows).collect()
-    scorer = fit_scorer([r["t"] for r in sample], np.array([likely[tuple(r["votes"])] for r in sample]))
-    score = F.pandas_udf(scorer.score, "double", F.PandasUDFType.SCALAR_ITER)
+
+    def object_to(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        labellers, seen = Labellers(), Counter()
+        for batch in batches:
+            seen.update(map(labellers.objections, batch["t"]))
+        yield pd.DataFrame({"votes": list(seen), "n": list(seen.values())})
+
+    counted = filled.select("t").mapInPandas(object_to, "votes string, n long").groupBy(
+        "votes").agg(F.sum("n").alias("n")).collect()  # at most 2 ** labellers rows
+    if not counted:
+        return rows.select(F.col("k").alias(key), F.lit(0.0).alias("quality"), F.lit(False).alias("kept"))
+    patterns = np.array([[vote == "1" for vote in r["votes"]] for r in counted])
+    good = label_model(patterns, np.array([r["n"] for r in counted], float))
+    likely = {r["votes"]: chance for r, chance in zip(counted, good)}
+    sample = [r["t"] for r in filled.orderBy(F.xxhash64("k", "t")).limit(fit_rows).select("t").collect()]
+    labellers = Labellers()
+    scorer = fit_scorer(sample, np.array([likely[labellers.objections(t)] for t in sample]))
+    score = F.pandas_udf(scorer.score, "double")
     return rows.select(F.col("k").alias(key), F.when(F.length("t") > 0, score("t")).otherwise(
         F.lit(0.0)).alias("quality")).withColumn("kept", F.col("quality") >= keep_from)

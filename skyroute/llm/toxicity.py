@@ -189,8 +189,7 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 
 def severity(text: Column, model: SeverityModel) -> Column:
     """The expected severity grade of each whole text, from 0; null and empty texts score as clean."""
-    score = F.pandas_udf(model.score, "double", F.PandasUDFType.SCALAR_ITER)
-    return score(text.cast("string"))
+    return F.pandas_udf(model.score, "double")(text.cast("string"))
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_FROM,
