@@ -21,9 +21,9 @@ from skyroute.llm.linking import (
 from skyroute.session import materialize
 
 FIT_ROWS = 20_000
-CELL_ROWS = 4_000
+CELL_ROWS = 32_000
 MAX_CELLS = 512
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 2_048
 ROUNDS = 10
 
 
@@ -97,18 +97,18 @@ def _compare(limit: float):
             if len(rows) < 2:
                 continue
             units = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
-            node, home = rows["node"].to_numpy(), rows["home"].to_numpy()
-            block, cell = rows["block"].to_numpy(), rows["cell"].iloc[0]
-            linked = units @ units.T >= limit
+            node, home, copies, block = (
+                rows[c].to_numpy() for c in ("node", "home", "copies", "block"))
+            a, b = np.nonzero(units @ units.T >= limit)
+            meant = node[a] < node[b]
+            meant &= home[a] == rows["cell"].iloc[0]
             if rows["low"].iloc[0] != rows["high"].iloc[0]:
-                linked &= block[:, None] != block[None]
-            smaller_home = np.where(node[:, None] < node[None], home[:, None], home[None])
-            linked &= (smaller_home == cell) & (node[:, None] != node[None])
-            found = linked.any(axis=1)
-            if found.any():
-                yield pd.DataFrame({
-                    "node": node, "links": linked @ rows["copies"].to_numpy(),
-                    "least": smallest_connected(linked, node)})[found]
+                meant &= block[a] != block[b]
+            a, b = a[meant], b[meant]
+            if len(a):
+                links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+                yield pd.DataFrame({"node": node, "links": links.astype(np.int64),
+                                    "least": smallest_connected(a, b, node)})[links > 0]
 
     return key, compare
 

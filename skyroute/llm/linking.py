@@ -49,9 +49,9 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd
         yield held
 
 
-def smallest_connected(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Per row the smallest id that it reaches through ``linked`` (square, symmetric, boolean)."""
-    rows, others = np.nonzero(linked)
+def smallest_connected(rows: np.ndarray, others: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Per row the smallest of ``ids`` that it reaches through the links from ``rows`` to ``others``."""
+    rows, others = np.r_[rows, others], np.r_[others, rows]
     smallest = ids.copy()
     while True:
         before = smallest.copy()

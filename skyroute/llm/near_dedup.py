@@ -127,8 +127,9 @@ def document_shares(docs: DataFrame) -> np.ndarray:
             for part, n, counts in batch.itertuples(index=False):
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
                 documents[part] = documents.get(part, 0) + n
-        yield pd.DataFrame({"part": list(sums), "documents": list(documents.values()),
-                            "counts": [v.tobytes() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"part": list(sums), "documents": list(documents.values()),
+                                "counts": [v.tobytes() for v in sums.values()]})
 
     schema = "part int, documents long, counts binary"
     rows = (docs.select("t").mapInPandas(count, schema).repartition("part")
@@ -272,7 +273,7 @@ def _verified_links(members: DataFrame, key: list[str], similarity: float) -> Da
             node = rows["node"].to_numpy()
             if len(node) > 1:
                 alike = weighted_jaccard(list(rows["names"]), list(rows["steps"])) >= similarity - 1e-6
-                least = smallest_connected(alike, node)
+                least = smallest_connected(*np.nonzero(alike), node)
                 if (least != node).any():
                     yield pd.DataFrame({"src": node, "dst": least})[least != node]
 
