@@ -174,7 +174,8 @@ def score_quality(docs: DataFrame, keep_from: float = KEEP_FROM, fit_rows: int =
         labellers, seen = Labellers(), Counter()
         for batch in batches:
             seen.update(map(labellers.objections, batch["t"]))
-        yield pd.DataFrame({"votes": list(seen), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"votes": list(seen), "n": list(seen.values())})
 
     counted = filled.select("t").mapInPandas(object_to, "votes string, n long").groupBy(
         "votes").agg(F.sum("n").alias("n")).collect()  # at most 2 ** labellers rows
