@@ -117,7 +117,8 @@ def telling_features(labelled: DataFrame, max_features: int = MAX_FEATURES,
                      min_evidence: float = MIN_EVIDENCE) -> list[str]:
     """Features that texts with ``y`` = 1 hold more often than others (``t``, ``y``), strongest first.
 
-    The strength is the log-likelihood ratio between one and two shares of texts.
+    Most of the texts that hold a feature must have ``y`` = 1. The strength is the
+    log-likelihood ratio between one and two shares of texts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def telling_features(labelled: DataFrame, max_features: int = MAX_FEATURES,
                          * F.log((1 - share) / (1 - common))).otherwise(0.0))
 
     strong = (
-        counts.where("feature != '' and a > 2").crossJoin(F.broadcast(totals))  # one row
+        counts.where("feature != '' and a > 2 and a > b").crossJoin(F.broadcast(totals))  # one row
         .where("a * nb > b * na").withColumn("gain", 2 * (gain("a", "na") + gain("b", "nb")))
         .where(F.col("gain") >= min_evidence)
         .orderBy(F.desc("gain"), "feature").limit(max_features))
