@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-_PLAIN_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_PLAIN_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 _SIGNED_INTEGER_PART = r"^ *([+-]?[0-9]*)"
 
 
@@ -38,7 +38,7 @@ def parse_truncated_long(col: Column | str) -> Column:
     exponent forms go through a double.
     """
     c = _col(col)
-    digits_only = c.rlike("^[0-9]{1,18}$")
+    digits_only = c.rlike(r"^[0-9]{1,18}\z")
     integer_part = F.regexp_extract(c, _SIGNED_INTEGER_PART, 1)
     from_digits = F.when(
         integer_part.rlike("[0-9]"), integer_part.try_cast("decimal(38,0)").try_cast("long")

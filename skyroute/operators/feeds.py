@@ -159,7 +159,7 @@ def file_routes(fetches: DataFrame, lines: DataFrame, checks: DataFrame) -> Data
     used = used_route_files(fetches, checks)
     parsed = parse_route_lines(fetches, lines).where(F.col("field_count") >= 9)
     return (
-        parsed.join(F.broadcast(used), "fetch_id")
+        parsed.join(used, "fetch_id")
         .select("mirror", "seq", "scheduled_for", *ROUTE_KEY)
         .distinct()
     )
@@ -180,7 +180,7 @@ def route_snapshot_changes(fetches: DataFrame, lines: DataFrame, checks: DataFra
     slots = tagged.groupBy("mirror", "seq", *ROUTE_KEY).agg(
         F.max("cur").alias("cur"), F.max("prev").alias("prev"))
     changed = slots.where(F.col("cur") != F.col("prev")).join(
-        F.broadcast(used.select("mirror", "seq", "scheduled_for")), ["mirror", "seq"])
+        used.select("mirror", "seq", "scheduled_for"), ["mirror", "seq"])
     return changed.where(F.col("seq") >= 2).select(
         "mirror", "scheduled_for",
         F.when(F.col("cur") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
@@ -205,7 +205,7 @@ def file_route_rows(fetches: DataFrame, lines: DataFrame, checks: DataFrame) ->
     """One row per (used file, route key): the attributes from the route's highest line number."""
     used = used_route_files(fetches, checks)
     parsed = parse_route_lines(fetches, lines).where(F.col("field_count") >= 9)
-    joined = parsed.join(F.broadcast(used), "fetch_id")
+    joined = parsed.join(used, "fetch_id")
     return joined.groupBy("mirror", "seq", "scheduled_for", *ROUTE_KEY).agg(
         F.max(F.struct("line_no", "codeshare", "stops", "equipment")).alias("a")
     ).select("mirror", "seq", "scheduled_for", *ROUTE_KEY, "a.codeshare", "a.stops", "a.equipment")
@@ -225,8 +225,8 @@ def incremental_route_upsert(fetches: DataFrame, lines: DataFrame, checks: DataF
     runs = rows.withColumn("__island", island)
     run_start = runs.groupBy("mirror", *ROUTE_KEY, "__island").agg(
         F.min("scheduled_for").alias("first_seen"), F.max("seq").alias("__run_end"))
-    current = run_start.join(F.broadcast(last), "mirror").where(F.col("__run_end") == F.col("last_seq"))
-    final = rows.join(F.broadcast(last), "mirror").where(F.col("seq") == F.col("last_seq"))
+    current = run_start.join(last, "mirror").where(F.col("__run_end") == F.col("last_seq"))
+    final = rows.join(last, "mirror").where(F.col("seq") == F.col("last_seq"))
     return final.join(current.select("mirror", *ROUTE_KEY, "first_seen"), ["mirror", *ROUTE_KEY]) \
         .select(*UPSERT_COLUMNS)
 
@@ -242,8 +242,8 @@ def merge_route_file(table: DataFrame, day_rows: DataFrame) -> DataFrame:
     """
     key = ["mirror", *ROUTE_KEY]
     mirrors = day_rows.select("mirror").distinct()
-    untouched = table.join(F.broadcast(mirrors), "mirror", "left_anti")
-    touched = table.join(F.broadcast(mirrors), "mirror", "left_semi")
+    untouched = table.join(mirrors, "mirror", "left_anti")
+    touched = table.join(mirrors, "mirror", "left_semi")
     merged = day_rows.alias("n").join(touched.alias("o"), key, "left").select(
         *key, "n.codeshare", "n.stops", "n.equipment",
         F.coalesce(F.col("o.first_seen"), F.col("n.scheduled_for")).alias("first_seen"),

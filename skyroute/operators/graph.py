@@ -199,8 +199,7 @@ def shortest_km(wedges: DataFrame, origin: int) -> DataFrame:
 
 # ---------------------------------------------------------------- pagerank
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-8,
-             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-8) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly; scores sum to 1.
 
     Rounds run until the largest relative change of any score is below
@@ -217,7 +216,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-8,
                         .select("v", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     scores = materialize(nodes.select("v", "has_out", F.lit(1.0 / n).alias("s")))
     base = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
+    while True:
         s_small = _small(scores.select(F.col("v").alias("src"), "s"), n)
         contrib = weighted.join(s_small, "src").groupBy(F.col("dst").alias("v")).agg(
             F.sum(F.col("s") * F.col("f")).alias("c"))
@@ -228,14 +227,11 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-8,
                     (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0))
                                                      + F.col("dm") / n)).alias("s"))
         )
-        if i % check_every == 0:
-            new = materialize(new)
-            delta = new.agg(F.max(F.abs(F.col("s") - F.col("old")) / F.col("s")).alias("d")).first()["d"]
-            scores = new.select("v", "has_out", "s")
-            if delta is not None and delta < rel_tol:
-                break
-        else:
-            scores = new.select("v", "has_out", "s")
+        new = materialize(new)  # one small row an airport; the plan stays the same size each round
+        delta = new.agg(F.max(F.abs(F.col("s") - F.col("old")) / F.col("s")).alias("d")).first()["d"]
+        scores = new.select("v", "has_out", "s")
+        if delta is None or delta < rel_tol:
+            break
     total = scores.agg(F.sum("s").alias("t"))
     return scores.crossJoin(F.broadcast(total)).select(
         F.col("v").alias("airport_id"), (F.col("s") / F.col("t")).alias("score"))

@@ -277,21 +277,18 @@ def airport_hub_dependency(merged: DataFrame) -> DataFrame:
     )
 
 
-# Country pairs with fewer routes than this have no median worth comparing with.
-OUTLIER_MIN_PAIR_ROUTES = 5
 # A route is an outlier when its distance is more than this many times the pair's
 # median distance, or less than the median divided by it.
 OUTLIER_RATIO = 3.0
 
 
-def route_distance_outliers(distances: DataFrame, min_pair_routes: int = OUTLIER_MIN_PAIR_ROUTES,
-                            ratio: float = OUTLIER_RATIO) -> DataFrame:
+def route_distance_outliers(distances: DataFrame, ratio: float = OUTLIER_RATIO) -> DataFrame:
     """Routes whose distance is far from the median distance of their country pair.
 
     Routes between the same two countries should have comparable lengths; a
     route several times longer or shorter than its pair's median usually has an
-    airport with wrong coordinates. Only pairs with at least
-    ``min_pair_routes`` routes and a positive median are judged. The median is
+    airport with wrong coordinates. Every pair with a positive median is judged;
+    ``pair_routes`` tells how many routes the median rests on. The median is
     the exact distributed one, computed for every pair in the same passes; the
     per-pair counts and medians are joined back on the pair, and adaptive
     execution broadcasts them when their measured size is small. Persist
@@ -300,8 +297,7 @@ def route_distance_outliers(distances: DataFrame, min_pair_routes: int = OUTLIER
     keyed = distances.where(F.col("source_country").isNotNull() & F.col("dest_country").isNotNull()
                             & F.col("distance_km").isNotNull())
     pair = ["source_country", "dest_country"]
-    counts = keyed.groupBy(*pair).agg(F.count(F.lit(1)).alias("pair_routes")) \
-        .where(F.col("pair_routes") >= min_pair_routes)
+    counts = keyed.groupBy(*pair).agg(F.count(F.lit(1)).alias("pair_routes"))
     medians = exact_median(keyed, "distance_km", pair, alias="pair_median_km", broadcast_groups=False)
     judged = keyed.join(counts, pair).join(medians.where(F.col("pair_median_km") > 0), pair)
     far = (F.col("distance_km") > F.col("pair_median_km") * ratio) | \

@@ -24,7 +24,7 @@ from skyroute.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from skyroute.schemas import PUBLISHED_TABLE
 from skyroute.session import warehouse_dir
 from skyroute.sources.published import (
-    Published, TableMissingError, current_version, publish_table,
+    Published, TableMissingError, current_path, publish_table,
 )
 from skyroute.sources.raw import (
     AIRPORTS_TABLE, ROUTES_TABLE, input_stamp, load_raw_tables, table_path,
@@ -126,16 +126,14 @@ def publish_build(spark: SparkSession, base_dir: str, root: str | None = None) -
 def published_routes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The published route table for a folder's raw tables, rebuilt only when it is out of date.
 
-    The current version is reused when it was built from the same input files
+    The newest version is reused that was built from the same input files
     (same paths, sizes and modification times); otherwise the build runs with
     its gates and a new version is published first.
     """
     root = root or warehouse_dir(spark)
     stamp = input_stamp(spark, [table_path(base_dir, AIRPORTS_TABLE), table_path(base_dir, ROUTES_TABLE)])
     try:
-        path, current = current_version(spark, root, PUBLISHED_TABLE)
-        if current == stamp:
-            return spark.read.parquet(path)
+        return spark.read.parquet(current_path(spark, root, PUBLISHED_TABLE, stamp))
     except TableMissingError:
         pass
     airports_raw, routes_raw = load_raw_tables(spark, base_dir)

@@ -103,17 +103,18 @@ def feed_snapshot_build(fetches: DataFrame, lines: DataFrame,
     """
     checks = fd.file_checks(fetches, lines)
     chosen = latest_complete_files(fetches, lines, checks).select("mirror", "dataset", "fetch_id")
-    a_files = F.broadcast(chosen.where(F.col("dataset") == "airports").select("mirror", "fetch_id"))
-    r_files = F.broadcast(chosen.where(F.col("dataset") == "routes").select("mirror", "fetch_id"))
+    a_files = chosen.where(F.col("dataset") == "airports").select("fetch_id", "mirror")
+    r_files = chosen.where(F.col("dataset") == "routes").select("fetch_id", "mirror")
     airports_raw = fd.parse_airport_lines(fetches, lines).join(a_files, "fetch_id") \
         .select("mirror", *AIRPORT_RAW_COLUMNS)
     routes_raw = fd.parse_route_lines(fetches, lines).join(r_files, "fetch_id") \
         .select("mirror", *ROUTE_RAW_COLUMNS)
 
-    offenders = [r["mirror"] for r in airports_raw.where(bad_airport_id())
-                 .select("mirror").distinct().limit(20).collect()]
-    if offenders:
-        raise CleaningError(f"airports_id: non-numeric airport ids in the files of {', '.join(offenders)}")
+    bad = airports_raw.where(bad_airport_id()).agg(
+        F.count_distinct("mirror").alias("mirrors"), F.min("mirror").alias("first")).first()
+    if bad["mirrors"]:
+        raise CleaningError(f"airports_id: non-numeric airport ids in the files of {bad['mirrors']} "
+                            f"mirrors, such as {bad['first']}")
 
     airports = clean_airports(airports_raw, keep=("mirror",))
     routes = clean_routes(routes_raw, keep=("mirror",))

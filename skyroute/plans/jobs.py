@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyroute.functions.nulls import normalize_nulls
 from skyroute.operators import aggregates as agg
@@ -18,7 +19,8 @@ from skyroute.operators import approx
 from skyroute.operators import network as net
 from skyroute.operators import quality as qa
 from skyroute.operators.cleaning import (
-    AIRPORT_STEPS, ROUTE_STEPS, airport_stage_counts, clean_airports, clean_routes, parsed_route_ids as parse_ids,
+    AIRPORT_STEPS, ROUTE_STEPS, airport_stage_counts, check_airports, check_routes, clean_airports,
+    clean_routes, parsed_route_ids as parse_ids,
     rejected_airports as rejected_airport_rows, rejected_routes as rejected_route_rows,
     route_stage_counts,
 )
@@ -29,10 +31,10 @@ from skyroute.plans import analysis as report
 from skyroute.plans.build import (
     RouteBuild, build_from_folder, build_routes, publish_build, publish_folder, published_routes,
 )
-from skyroute.schemas import AIRPORTS_SCHEMA, MERGED_COLUMNS, PUBLISHED_TABLE, ROUTES_SCHEMA
-from skyroute.session import materialize, warehouse_dir
+from skyroute.schemas import AIRPORTS_SCHEMA, MERGED_COLUMNS, ROUTES_SCHEMA
+from skyroute.session import materialize, run_id, warehouse_dir
 from skyroute.sources.published import (
-    column_metadata, publish_table, read_published,
+    column_metadata, publish_table,
 )
 from skyroute.sources.raw import load_raw_tables
 from skyroute.sources.staged import read_staged_csv, write_staged_csv
@@ -68,6 +70,11 @@ def normalize_nulls_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_nulls(airports_raw)
 
 
+def _staging(spark: SparkSession) -> str:
+    """A new folder for one run's staged tables, so that runs don't replace each other's."""
+    return f"{warehouse_dir(spark)}/staged/{run_id()}"
+
+
 def _report_funnel(name: str, counts: dict, steps: list[tuple[int, str]]) -> None:
     """Log rows kept and removed by each cleaning step (gate counts are keyed by step name)."""
     previous = None
@@ -82,12 +89,13 @@ def clean_airports_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed airports behind the airport gates, also written as the staged airport table.
 
     Rows kept and removed by each rule are logged; the staged table is headed
-    CSV under the warehouse's ``staged`` folder, replaced on every run.
+    CSV in a folder of this run's own under the warehouse's ``staged`` folder.
     """
-    b = _build(spark, base_dir)
-    _report_funnel("airports", b.airport_counts, AIRPORT_STEPS)
-    write_staged_csv(b.airports, f"{warehouse_dir(spark)}/staged/airports")
-    return b.airports
+    airports_raw, _ = load_raw_tables(spark, base_dir)
+    _report_funnel("airports", check_airports(airports_raw), AIRPORT_STEPS)
+    airports = clean_airports(airports_raw)
+    write_staged_csv(airports, f"{_staging(spark)}/airports")
+    return airports
 
 
 def clean_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,11 +104,13 @@ def clean_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows kept and removed by each rule, and the direct routes before the joins,
     are logged.
     """
-    b = _build(spark, base_dir)
-    _report_funnel("routes", b.route_counts, ROUTE_STEPS)
-    log.info("routes direct (0 stops) before the joins: %d", b.route_counts["direct"])
-    write_staged_csv(b.routes, f"{warehouse_dir(spark)}/staged/routes")
-    return b.routes
+    _, routes_raw = load_raw_tables(spark, base_dir)
+    counts = check_routes(routes_raw)
+    _report_funnel("routes", counts, ROUTE_STEPS)
+    log.info("routes direct (0 stops) before the joins: %d", counts["direct"])
+    routes = clean_routes(routes_raw)
+    write_staged_csv(routes, f"{_staging(spark)}/routes")
+    return routes
 
 
 def parsed_route_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +134,7 @@ def rejected_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 def staged_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage clean airports and routes as headed CSV, read both back typed; return the airports."""
     b = _build(spark, base_dir)
-    root = f"{warehouse_dir(spark)}/staged"
+    root = _staging(spark)
     write_staged_csv(b.airports, f"{root}/airports")
     write_staged_csv(b.routes, f"{root}/routes")
     routes_back = read_staged_csv(spark, f"{root}/routes", ROUTES_SCHEMA)
@@ -142,7 +152,7 @@ def merged_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     orphans = orphan_counts(b.routes, b.airports, b.airport_rows).first()
     log.info("routes without a source airport: %d, without a destination airport: %d, either: %d",
              orphans["no_source"], orphans["no_dest"], orphans["either"])
-    stored = read_published(spark, root, PUBLISHED_TABLE)
+    stored = spark.read.parquet(published.path)
     if stored.columns != MERGED_COLUMNS:
         raise qa.QualityGateError(f"stored columns differ: {stored.columns}")
     actual = stored.count()
@@ -164,8 +174,7 @@ def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def table_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the route table, then list the stored table's columns in order with types."""
     root = warehouse_dir(spark)
-    publish_build(spark, base_dir, root)
-    return column_metadata(read_published(spark, root, PUBLISHED_TABLE))
+    return column_metadata(spark.read.parquet(publish_build(spark, base_dir, root).path))
 
 
 def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,7 +362,9 @@ def duplicate_route_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coordinate_range_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean airports with coordinates outside the valid range."""
-    return net.coordinate_range_audit(_build(spark, base_dir).airports)
+    airports_raw, _ = load_raw_tables(spark, base_dir)
+    check_airports(airports_raw)
+    return net.coordinate_range_audit(clean_airports(airports_raw))
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,7 +382,7 @@ def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     r_counts = route_stage_counts(routes_raw).first().asDict()
     merged_rows = None
     if a_counts["bad_id"] == 0:
-        merged_rows = _merged(spark, base_dir).count()
+        merged_rows = merge_for_counts(airports_raw, routes_raw, a_counts).count()
     return qa.cleaning_funnel(spark, a_counts, r_counts, merged_rows)
 
 
@@ -381,10 +392,11 @@ def non_empty_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     a_counts = airport_stage_counts(airports_raw).first().asDict()
     r_counts = route_stage_counts(routes_raw).first().asDict()
     merged = merge_for_counts(airports_raw, routes_raw, a_counts)
-    report = qa.non_empty_report(spark, qa.stage_rows(a_counts, r_counts, merged.count()))
-    stored = _quarantine(report, "non_empty_checks")
+    stages = qa.stage_rows(a_counts, r_counts, merged.count())
+    stored = _quarantine(qa.non_empty_report(spark, stages), "non_empty_checks")
     qa.raise_on_failed(stored)
-    return stored
+    # A stored table has no order of its own.
+    return stored.orderBy(F.array_position(F.array(*[F.lit(s) for s, _ in stages]), F.col("stage")))
 
 
 def merge_for_counts(airports_raw: DataFrame, routes_raw: DataFrame, a_counts: dict) -> DataFrame:

@@ -1,9 +1,10 @@
 """Publishing tables by full replacement, reading them back, and their metadata.
 
-A publish writes the whole table into a new version folder and only then moves
-the table's pointer (``_current``) to it. Readers follow the pointer, so a run
-that fails or stops midway leaves the previous version in place, and a rerun
-replaces the table completely: rows of two runs never mix. Row counts come from
+A publish writes the whole table into a new version folder and only then commits
+it with a marker file of its own. Nothing is ever overwritten, so builds may run
+at the same time: a run that fails or stops midway has no marker, and rows of two
+runs never mix. A marker records which inputs the version was built from; readers
+take the newest version, or the newest one of their own inputs. Row counts come from
 an ``Observation`` on the write itself, so counting costs no second pass.
 Old versions are kept; removing them is left to the storage retention policy.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from skyroute.session import run_id
 
 
 class TableMissingError(LookupError):
-    """Raised when a published table has no current version."""
+    """Raised when a published table has no committed version."""
 
 
 @dataclass
@@ -33,18 +35,17 @@ class Published:
     stamp: str = ""
 
 
-def _pointer(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/_current"
+def _markers(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/_commits"
 
 
 def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
                   stamp: str = "", check=None) -> Published:
-    """Write ``df`` as a new version of table ``name`` under ``root`` and make it current.
+    """Write ``df`` as a new version of table ``name`` under ``root`` and commit it.
 
-    ``stamp`` records which inputs the version was built from; readers can
-    compare it with their own inputs to reuse the table instead of rebuilding it.
-    ``check``, given the number of rows written, runs after the write and before
-    the version becomes current; if it raises, the previous version stays current.
+    ``stamp`` records which inputs the version was built from, so that readers can
+    reuse the table instead of rebuilding it. ``check``, given the number of rows
+    written, runs before the commit; if it raises, the version is never read.
     """
     spark = df.sparkSession
     version = run_id()
@@ -55,40 +56,33 @@ def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     if check is not None:
         check(rows)
     (spark.createDataFrame([(f"{version}\t{stamp}",)], "value string")
-     .coalesce(1).write.mode("overwrite").text(_pointer(root, name)))
+     .coalesce(1).write.mode("errorifexists").text(f"{_markers(root, name)}/{version}"))
     return Published(name, path, version, rows, stamp)
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    """``(folder, stamp)`` of the current version of a published table."""
+def current_path(spark: SparkSession, root: str, name: str, stamp: str | None = None) -> str:
+    """The folder of the newest committed version, of those built from ``stamp`` if given."""
     try:
-        row = spark.read.text(_pointer(root, name)).first()
-    except Exception as exc:
+        marks = spark.read.text(f"{_markers(root, name)}/*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise TableMissingError(f"table {name} has not been published under {root}") from exc
-    if row is None:
-        raise TableMissingError(f"table {name} has no current version under {root}")
-    version, _, stamp = row["value"].partition("\t")
-    return f"{root.rstrip('/')}/{name}/version={version.strip()}", stamp
-
-
-def current_path(spark: SparkSession, root: str, name: str) -> str:
-    """The folder of the current version of a published table."""
-    return current_version(spark, root, name)[0]
+    mark = F.split("value", "\t", 2)
+    fitting = marks.select(mark[0].alias("version"), mark[1].alias("stamp"))
+    if stamp is not None:
+        fitting = fitting.where(F.col("stamp") == stamp)
+    version = fitting.agg(F.max("version")).first()[0]
+    if version is None:
+        raise TableMissingError(f"table {name} has no fitting version under {root}")
+    return f"{root.rstrip('/')}/{name}/version={version}"
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The current version of a published table."""
+    """The newest version of a published table."""
     return spark.read.format(fmt).load(current_path(spark, root, name))
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    try:
-        current_path(spark, root, name)
-        return True
-    except TableMissingError:
-        return False
-
-
 def column_metadata(df: DataFrame) -> DataFrame:
     """One row per column of a table: ``position`` from 1, ``column_name`` and ``data_type``."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]

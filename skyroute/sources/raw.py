@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from skyroute.functions.csv_line import clean_line, raw_fields
 from skyroute.schemas import (
     AIRPORT_RAW_COLUMNS, AIRPORTS_RAW_SCHEMA, ROUTE_RAW_COLUMNS, ROUTES_RAW_SCHEMA,
 )
 
 AIRPORTS_TABLE = "airports_dat"
 ROUTES_TABLE = "routes_dat"
+_WHOLE_LINE = "_whole_line"
 FETCHES_TABLE = "feed_fetches"
 LINES_TABLE = "feed_lines"
 
@@ -34,12 +37,15 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     ])
 
 
+# Raise this when cleaning or joining changes, so that tables built by older rules are rebuilt.
+BUILD_RULES = 2
+
 _spread_copies: dict = {}
 
 
 def input_stamp(spark: SparkSession, paths: list[str]) -> str:
-    """One text naming the inputs and their files' sizes and modification times."""
-    return ";".join(f"{p}|{'|'.join(map(str, _file_stamp(spark, p)))}" for p in paths)
+    """One text naming the build's rules, the inputs and their files' sizes and modification times."""
+    return f"rules {BUILD_RULES};" + ";".join(f"{p}|{'|'.join(map(str, _file_stamp(spark, p)))}" for p in paths)
 
 
 def _file_stamp(spark: SparkSession, path: str) -> tuple:
@@ -95,18 +101,27 @@ def load_raw_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
 def _read_headerless_csv(spark: SparkSession, path: str, schema, multi_line: bool) -> DataFrame:
     # Quotes are doubled inside quoted fields, so the escape character is the
     # quote itself; spaces are kept as they are. Short lines pad with nulls.
-    return (
-        spark.read.schema(schema)
+    whole = T.StructType([*schema.fields, T.StructField(_WHOLE_LINE, T.StringType())])
+    lines = (
+        spark.read.schema(whole)
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _WHOLE_LINE)
         .option("multiLine", str(multi_line).lower())
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    # Spark keeps the whole line where the number of fields is wrong. Short lines are
+    # fine; a line with too many fields has lost some, so it stops the read.
+    line = F.col(_WHOLE_LINE)
+    spoiled = line.isNotNull() & (F.size(raw_fields(clean_line(line))) > len(schema))
+    first, *others = schema.names
+    stop = F.raise_error(F.concat(F.lit(f"more than {len(schema)} fields in the line: "), line))
+    return lines.select(F.when(spoiled, stop.cast("string")).otherwise(F.col(first)).alias(first), *others)
 
 
 def scan_airports_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ from skyroute.operators import aggregates as agg
 from skyroute.operators.cleaning import CleaningError
 from skyroute.operators.enrich import orphan_audit, orphan_routes
 from skyroute.plans.build import build_routes
+from skyroute.sources.published import read_published
 from skyroute.sources.raw import scan_airports_csv, scan_routes_csv
 
 AIRPORTS = """\
@@ -178,5 +179,5 @@ def test_full_refresh_from_csv_files(spark):
     again = full_refresh(spark, a, r, root=root, min_bytes=1, min_rows=1, fmt="csv")
     assert first.count() == 7
     assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
-    summary = spark.read.text(f"{root}/refresh/network_summary/_current").first()
+    summary = read_published(spark, f"{root}/refresh", "network_summary").first()
     assert summary is not None
