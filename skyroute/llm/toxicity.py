@@ -23,7 +23,7 @@ FIT_ROWS = 20_000
 MAX_FEATURES = 20_000
 MIN_EVIDENCE = 25.0
 GRADES = 3
-REJECT_FROM = 0.25
+REJECT_FROM = 0.5
 BEGINNINGS = (4, 5, 6)
 TABLE_WORDS = 500_000
 
