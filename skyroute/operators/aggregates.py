@@ -52,6 +52,16 @@ def route_counts_by_key(df: DataFrame, keys=("airline", "source_country", "sourc
     )
 
 
+def changed_route_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Values of each dimension whose route counts differ between two builds (0 where absent)."""
+    both = route_counts_by_key(before).withColumn("now", F.lit(False)).unionByName(
+        route_counts_by_key(after).withColumn("now", F.lit(True)))
+    return both.groupBy("dimension", "key").agg(
+        F.sum(F.when(F.col("now"), 0).otherwise(F.col("routes"))).alias("default_routes"),
+        F.sum(F.when(F.col("now"), F.col("routes")).otherwise(0)).alias("literal_routes"),
+    ).where(F.col("default_routes") != F.col("literal_routes"))
+
+
 def top_by_key(df: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` values of ``key`` with the most rows: ``rank``, ``key``, ``routes``.
 

@@ -4,10 +4,9 @@
   relative standard deviation, so a 5% error is a five-sigma event.
 * Quantiles use ``percentile_approx``, whose merged sketches guarantee a rank
   error of at most ``n / accuracy``.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters over its Arrow batches, so memory is bounded whatever the key
-  cardinality; summaries are then summed per candidate key. Every estimate is
-  low by at most ``n / (k + 1)``, which is what makes the report thresholds safe.
+* Heavy hitters use ``approx_top_k``, whose mergeable sketch keeps a fixed number
+  of counters whatever the number of keys; its error is at most 3.5 rows in as many
+  rows as it has counters.
 """
 
 from __future__ import annotations
@@ -39,39 +38,19 @@ def approx_quantiles(df: DataFrame, column: str, probes: Sequence[float] = QUANT
         .select(F.col("z.p").alias("p"), F.col(f"z.{alias}").alias(alias))
 
 
-def _summaries(key: str, k: int):
-    """A per-partition Misra-Gries summarizer over Arrow batches.
-
-    It is self-contained (nothing from this package is referenced inside), so
-    Python workers need only pandas to run it.
-    """
-    def summarize(batches):
-        counts = {}
-        for batch in batches:
-            for value, c in batch[key].value_counts(dropna=True).items():
-                counts[value] = counts.get(value, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {v: c - cut for v, c in counts.items() if c > cut}
-        import pandas
-        yield pandas.DataFrame({key: list(counts.keys()), "c": list(counts.values())})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_share: float = 0.005,
-                  k: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, max_share: float = 0.005) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, none below ``max_share``, with estimates.
 
-    ``k`` counters per task make each estimate low by at most ``n / (k + 1)``;
-    by default ``k`` keeps that error under a tenth of the gap between the two
-    shares, and keys are reported when their estimate reaches the midpoint.
+    The sketch tracks enough keys to keep every estimate within a tenth of the gap
+    between the two shares; keys are reported from the midpoint on.
     """
-    gap = min_share - max_share
-    k = k or int(10.0 / gap)
-    total = df.count()
-    key_type = df.schema[key].dataType.simpleString()
-    summaries = df.select(key).mapInPandas(_summaries(key, k), schema=f"{key} {key_type}, c long")
-    estimates = summaries.groupBy(key).agg(F.sum("c").alias("routes"))
-    threshold = (min_share + max_share) / 2.0 * total
-    return estimates.where(F.col("routes") >= F.lit(threshold)).select(
-        key, F.col("routes").cast("long").alias("routes"))
+    tracked = int(35.0 / (min_share - max_share))
+    most = int(1.0 / max_share)
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("top"))
+    total = df.agg(F.count(F.lit(1)).alias("total"))
+    return (
+        found.crossJoin(F.broadcast(total)).select("total", F.explode("top").alias("k"))
+        .where(F.col("k.count") >= F.col("total") * F.lit((min_share + max_share) / 2.0))
+        .select(F.col("k.item").alias(key), F.col("k.count").cast("long").alias("routes"))
+    )

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from skyroute.functions.nulls import is_present, null_token
 from skyroute.functions.numbers import parse_double, parse_truncated_long
-from skyroute.schemas import AIRPORT_COLUMNS, AIRPORT_RAW_COLUMNS, ROUTE_COLUMNS, ROUTE_RAW_COLUMNS
+from skyroute.schemas import (
+    AIRPORT_COLUMNS, AIRPORT_RAW_COLUMNS, NULL_TOKENS, ROUTE_COLUMNS, ROUTE_RAW_COLUMNS,
+)
 
 
 class CleaningError(ValueError):
@@ -44,14 +46,15 @@ def bad_airport_id() -> Column:
     return is_present("airport_id") & is_present("name") & parse_truncated_long("airport_id").isNull()
 
 
-def _airport_flags() -> dict[str, Column]:
-    has_id_name = is_present("airport_id") & is_present("name")
+def _airport_flags(text_tokens: tuple[str, ...]) -> dict[str, Column]:
+    has_id_name = is_present("airport_id") & is_present("name", text_tokens)
     id_value = parse_truncated_long("airport_id")
     has_coords = parse_double("latitude").isNotNull() & parse_double("longitude").isNotNull()
     return {"has_id_name": has_id_name, "id_value": id_value, "has_coords": has_coords}
 
 
-def clean_airports(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_airports(raw: DataFrame, keep: tuple[str, ...] = (),
+                   text_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Typed airports (9 columns, after any ``keep`` columns) from raw airport fields.
 
     The run-stopping gate is not applied here.
@@ -59,15 +62,16 @@ def clean_airports(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Rows whose id is not a number are left out here; :func:`airport_stage_counts`
     counts them so that the caller can stop the run instead (see ``check_airports``).
     Numbers are parsed from the raw text (no null token is a number), and null
-    tokens are turned into nulls only in the kept text columns.
+    tokens are turned into nulls only in the kept text columns, where ``text_tokens``
+    says which texts count as missing.
     """
-    flags = _airport_flags()
+    flags = _airport_flags(text_tokens)
     return (
         raw.where(flags["has_id_name"])
         .select(
             *keep,
             flags["id_value"].alias("airport_id"),
-            *[null_token(c).alias(c) for c in ("name", "city", "country", "iata", "icao")],
+            *[null_token(c, text_tokens).alias(c) for c in ("name", "city", "country", "iata", "icao")],
             parse_double("latitude").alias("latitude"),
             parse_double("longitude").alias("longitude"),
             parse_double("altitude").alias("altitude"),
@@ -81,13 +85,13 @@ def clean_airports(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def airport_stage_counts(raw: DataFrame) -> DataFrame:
+def airport_stage_counts(raw: DataFrame, text_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """One row: ``read``, ``id_and_name``, ``bad_id`` and ``coordinates`` row counts.
 
     ``coordinates`` counts rows with an id, a name and both coordinates among
     rows whose id is a number.
     """
-    flags = _airport_flags()
+    flags = _airport_flags(text_tokens)
     return raw.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(flags["has_id_name"]).alias("id_and_name"),
@@ -110,9 +114,9 @@ def rejected_airports(raw: DataFrame) -> DataFrame:
     return raw.select(*AIRPORT_RAW_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def check_airports(raw: DataFrame) -> dict[str, int]:
+def check_airports(raw: DataFrame, text_tokens: tuple[str, ...] = NULL_TOKENS) -> dict[str, int]:
     """Run the airport gates; return the stage counts or raise :class:`CleaningError`."""
-    row = airport_stage_counts(raw).first()
+    row = airport_stage_counts(raw, text_tokens).first()
     counts = row.asDict()
     if counts["read"] == 0:
         raise CleaningError("airports_read: the airport input has no rows")
@@ -129,20 +133,24 @@ def check_airports(raw: DataFrame) -> dict[str, int]:
 
 # ---------------------------------------------------------------- routes
 
-def clean_routes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed routes (6 columns, after any ``keep`` columns) from raw route fields."""
+def clean_routes(raw: DataFrame, keep: tuple[str, ...] = (),
+                 text_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Typed routes (6 columns, after any ``keep`` columns) from raw route fields.
+
+    ``text_tokens`` says which texts count as a missing airline or equipment.
+    """
     src = parse_truncated_long("source_airport_id")
     dst = parse_truncated_long("dest_airport_id")
     return (
         raw.where(is_present("source_airport_id") & is_present("dest_airport_id"))
         .select(
             *keep,
-            F.coalesce(null_token("airline"), F.lit(UNKNOWN_AIRLINE)).alias("airline"),
+            F.coalesce(null_token("airline", text_tokens), F.lit(UNKNOWN_AIRLINE)).alias("airline"),
             parse_truncated_long("airline_id").alias("airline_id"),
             src.alias("source_airport_id"),
             dst.alias("dest_airport_id"),
             F.coalesce(parse_truncated_long("stops"), F.lit(0).cast("long")).alias("stops"),
-            null_token("equipment").alias("equipment"),
+            null_token("equipment", text_tokens).alias("equipment"),
         )
         .where(F.col("source_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull())
         .select(*keep, *ROUTE_COLUMNS)

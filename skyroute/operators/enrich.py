@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroute.functions.geo import haversine_km
+from skyroute.functions.nulls import null_token
+from skyroute.functions.numbers import parse_truncated_long
+from skyroute.operators.cleaning import UNKNOWN_AIRLINE
 from skyroute.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from skyroute.schemas import MERGED_COLUMNS, ROLE_COLUMNS, ROUTE_COLUMNS
 
@@ -55,19 +58,19 @@ def with_distance(merged: DataFrame) -> DataFrame:
 
 def orphan_flags(routes: DataFrame, airports: DataFrame, airport_rows: int | None = None,
                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every clean route with ``missing_source`` and ``missing_dest`` flags.
+    """Every row of ``routes`` with ``missing_source`` and ``missing_dest`` flags.
 
     Matching uses the distinct airport ids, so repeated ids never multiply a route.
     """
     ids = airports.select("airport_id").distinct()
     src = ids.select(F.col("airport_id"), F.lit(True).alias("__has_source"))
     dst = ids.select(F.col("airport_id"), F.lit(True).alias("__has_dest"))
-    flagged = lookup_join(routes.select(*ROUTE_COLUMNS), src, "source_airport_id", "airport_id",
+    flagged = lookup_join(routes, src, "source_airport_id", "airport_id",
                           "left", airport_rows, max_broadcast_rows)
     flagged = lookup_join(flagged, dst, "dest_airport_id", "airport_id",
                           "left", airport_rows, max_broadcast_rows)
     return flagged.select(
-        *ROUTE_COLUMNS,
+        *routes.columns,
         F.col("__has_source").isNull().alias("missing_source"),
         F.col("__has_dest").isNull().alias("missing_dest"),
     )
@@ -81,10 +84,51 @@ def orphan_routes(routes: DataFrame, airports: DataFrame, airport_rows: int | No
 
 
 def orphan_audit(routes: DataFrame, airports: DataFrame, airport_rows: int | None = None) -> DataFrame:
-    """One row: routes without a source airport, without a destination airport, and either."""
-    flags = orphan_flags(routes, airports, airport_rows)
+    """One row: routes without a source airport, without a destination airport, and either.
+
+    Routes are counted per pair of airports first, so only distinct pairs are looked up.
+    """
+    pairs = routes.groupBy("source_airport_id", "dest_airport_id").agg(F.count(F.lit(1)).alias("routes"))
+    flags = orphan_flags(pairs, airports, airport_rows)
+
+    def routes_where(missing):
+        return F.coalesce(F.sum(F.when(missing, F.col("routes"))), F.lit(0))
+
     return flags.agg(
-        F.count_if("missing_source").alias("no_source"),
-        F.count_if("missing_dest").alias("no_dest"),
-        F.count_if(F.col("missing_source") | F.col("missing_dest")).alias("either"),
+        routes_where(F.col("missing_source")).alias("no_source"),
+        routes_where(F.col("missing_dest")).alias("no_dest"),
+        routes_where(F.col("missing_source") | F.col("missing_dest")).alias("either"),
     )
+
+
+def recover_routes(raw: DataFrame, airports: DataFrame, airport_rows: int | None = None) -> DataFrame:
+    """Every raw route with the airports found for its ends, by id or else by airport code.
+
+    Beside the typed route columns, ``source_by_code`` and ``dest_by_code`` say which
+    ends were found by code; an end that isn't found has a null airport id. A code
+    counts only if exactly one airport id holds it as its IATA or ICAO code.
+    """
+    ids = airports.select("airport_id").distinct()
+    codes = airports.select("airport_id", F.explode(F.array("iata", "icao")).alias("code")).where(
+        F.col("code").isNotNull()).groupBy("code").agg(
+        F.min("airport_id").alias("found"), F.max("airport_id").alias("other")).where(
+        F.col("found") == F.col("other")).select("code", "found")
+    found = raw.select(
+        F.coalesce(null_token("airline"), F.lit(UNKNOWN_AIRLINE)).alias("airline"),
+        parse_truncated_long("airline_id").alias("airline_id"),
+        F.coalesce(parse_truncated_long("stops"), F.lit(0).cast("long")).alias("stops"),
+        null_token("equipment").alias("equipment"),
+        *[parse_truncated_long(f"{role}_airport_id").alias(f"{role}_id") for role in ("source", "dest")],
+        *[null_token(f"{role}_airport").alias(f"{role}_code") for role in ("source", "dest")])
+    for role in ("source", "dest"):
+        known = ids.select("airport_id", F.col("airport_id").alias(f"{role}_known"))
+        coded = codes.select("code", F.col("found").alias(f"{role}_found"))
+        found = lookup_join(found, known, f"{role}_id", "airport_id", "left", airport_rows)
+        found = lookup_join(found, coded, f"{role}_code", "code", "left",
+                            None if airport_rows is None else 2 * airport_rows)
+    return found.select(
+        "airline", "airline_id",
+        *[F.coalesce(f"{role}_known", f"{role}_found").alias(f"{role}_airport_id") for role in ("source", "dest")],
+        "stops", "equipment",
+        *[(F.col(f"{role}_known").isNull() & F.col(f"{role}_found").isNotNull()).alias(f"{role}_by_code")
+          for role in ("source", "dest")])

@@ -100,22 +100,24 @@ def declared_length_mismatch(fetches: DataFrame, checks: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- parsing lines
 
-def parse_lines(fetches: DataFrame, lines: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
+def parse_lines(fetches: DataFrame, lines: DataFrame, dataset: str, columns: list[str],
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Split the lines of one dataset's attempts into named text fields.
 
     Each (fetch_id, line_no) is kept once; lines empty after removing a
     byte-order mark and a carriage return give no row. ``well_formed`` is
     false when a line has more fields than ``columns`` or leaves a quote open.
+    Columns of ``lines`` named in ``keep`` stay.
     """
     ids = fetches.where(F.col("dataset") == dataset).select("fetch_id")
     distinct_lines = lines.join(ids, "fetch_id", "left_semi").dropDuplicates(["fetch_id", "line_no"])
-    text = distinct_lines.select("fetch_id", "line_no", clean_line(F.col("line")).alias("__text"))
+    text = distinct_lines.select("fetch_id", "line_no", *keep, clean_line(F.col("line")).alias("__text"))
     split = text.where(F.col("__text") != "").select(
-        "fetch_id", "line_no", raw_fields(F.col("__text")).alias("__raw"))
+        "fetch_id", "line_no", *keep, raw_fields(F.col("__text")).alias("__raw"))
     values = field_values(F.col("__raw"))
     count = F.size("__raw")
     return split.select(
-        "fetch_id", "line_no",
+        "fetch_id", "line_no", *keep,
         count.cast("int").alias("field_count"),
         ((count <= len(columns)) & ~has_open_quote(F.col("__raw"))).alias("well_formed"),
         *[F.get(values, i).alias(c) for i, c in enumerate(columns)],
@@ -132,6 +134,26 @@ def parse_route_lines(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     return parse_lines(fetches, lines, "routes", ROUTE_RAW_COLUMNS)
 
 
+def malformed_lines(fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line with too many fields or an open quote, as received, and which of the two it is."""
+    found = []
+    for dataset, columns in (("airports", AIRPORT_RAW_COLUMNS), ("routes", ROUTE_RAW_COLUMNS)):
+        reason = F.when(F.col("field_count") > len(columns), "too_many_fields").otherwise("open_quote")
+        found.append(parse_lines(fetches, lines, dataset, columns, keep=("line",)).where("not well_formed")
+                     .select("fetch_id", "line_no", "line", "field_count", reason.alias("reason")))
+    return found[0].unionByName(found[1])
+
+
+def rejected_files(fetches: DataFrame, malformed: DataFrame) -> DataFrame:
+    """One row per attempt with a malformed line: how many there are, and the first of them."""
+    first = malformed.groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("bad_lines"),
+        F.min_by(F.struct("line_no", "line", "field_count", "reason"), "line_no").alias("f"))
+    return fetches.select("fetch_id", "dataset", "source_url").join(first, "fetch_id").select(
+        "fetch_id", "dataset", "source_url", "bad_lines", F.col("f.line_no").alias("first_line_no"),
+        F.col("f.line").alias("first_line"), "f.field_count", "f.reason")
+
+
 # ---------------------------------------------------------------- route snapshots
 
 def used_route_files(fetches: DataFrame, checks: DataFrame) -> DataFrame:
@@ -201,34 +223,68 @@ def route_lifetimes(fetches: DataFrame, lines: DataFrame, checks: DataFrame) ->
 UPSERT_COLUMNS = ["mirror", *ROUTE_KEY, "codeshare", "stops", "equipment", "first_seen"]
 
 
-def file_route_rows(fetches: DataFrame, lines: DataFrame, checks: DataFrame) -> DataFrame:
-    """One row per (used file, route key): the attributes from the route's highest line number."""
-    used = used_route_files(fetches, checks)
-    parsed = parse_route_lines(fetches, lines).where(F.col("field_count") >= 9)
-    joined = parsed.join(used, "fetch_id")
-    return joined.groupBy("mirror", "seq", "scheduled_for", *ROUTE_KEY).agg(
+# The stored table also names the last file merged for the row's mirror, and a digest of all merged ones.
+MERGED_MARKS = ["merged_until", "merged_files"]
+
+
+def route_rows(fetches: DataFrame, lines: DataFrame, used: DataFrame) -> DataFrame:
+    """One row per (file of ``used``, route key): the attributes from the route's highest line number.
+
+    Only the lines of those files are parsed.
+    """
+    wanted = fetches.join(used.select("fetch_id"), "fetch_id", "left_semi")
+    parsed = parse_route_lines(wanted, lines).where(F.col("field_count") >= 9)
+    return parsed.join(used, "fetch_id").groupBy("mirror", "seq", "scheduled_for", *ROUTE_KEY).agg(
         F.max(F.struct("line_no", "codeshare", "stops", "equipment")).alias("a")
     ).select("mirror", "seq", "scheduled_for", *ROUTE_KEY, "a.codeshare", "a.stops", "a.equipment")
 
 
-def incremental_route_upsert(fetches: DataFrame, lines: DataFrame, checks: DataFrame) -> DataFrame:
-    """The upserted route table after every used file, computed in one pass.
+def file_route_rows(fetches: DataFrame, lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """:func:`route_rows` of every used route file."""
+    return route_rows(fetches, lines, used_route_files(fetches, checks))
+
+
+def marked_files(used: DataFrame) -> DataFrame:
+    """``used`` with ``merged_files``, a digest of the mirror's files up to and including each one."""
+    so_far = Window.partitionBy("mirror").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    return used.withColumn("merged_files", F.bit_xor(F.xxhash64("scheduled_for", "fetch_id")).over(so_far))
+
+
+def merged_files(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per mirror of ``stored`` the number of the last file merged (``done``).
 
-    A route is kept when the mirror's last used file holds it; its attributes
-    come from that file, and ``first_seen`` is the first day of the unbroken
-    run of consecutive files that ends with the last one (gaps and islands:
+    A mirror whose merged files have changed since, as when an older day's file
+    arrives late, is left out: its table is built again from all its files.
+    """
+    marks = stored.select("mirror", *MERGED_MARKS).distinct()
+    return files.withColumnRenamed("scheduled_for", "merged_until").join(
+        marks, ["mirror", *MERGED_MARKS]).select("mirror", F.col("seq").alias("done"))
+
+
+def merge_new_files(fetches: DataFrame, lines: DataFrame, files: DataFrame, done: DataFrame,
+                    stored: DataFrame) -> DataFrame:
+    """The stored route table with every file merged that it doesn't hold yet, by key.
+
+    ``files`` comes from :func:`marked_files` and ``done`` from :func:`merged_files`.
+    The stored rows stand for their mirror's last merged file. A route is kept when
+    the mirror's last file holds it, with that file's attributes; ``first_seen`` is
+    the first day of the unbroken run of files that ends there (gaps and islands:
     ``seq - row_number`` is constant along a run).
     """
-    rows = file_route_rows(fetches, lines, checks)
-    last = used_route_files(fetches, checks).groupBy("mirror").agg(F.max("seq").alias("last_seq"))
-    island = F.col("seq") - F.row_number().over(Window.partitionBy("mirror", *ROUTE_KEY).orderBy("seq"))
-    runs = rows.withColumn("__island", island)
-    run_start = runs.groupBy("mirror", *ROUTE_KEY, "__island").agg(
-        F.min("scheduled_for").alias("first_seen"), F.max("seq").alias("__run_end"))
-    current = run_start.join(last, "mirror").where(F.col("__run_end") == F.col("last_seq"))
-    final = rows.join(last, "mirror").where(F.col("seq") == F.col("last_seq"))
-    return final.join(current.select("mirror", *ROUTE_KEY, "first_seen"), ["mirror", *ROUTE_KEY]) \
-        .select(*UPSERT_COLUMNS)
+    fresh = files.join(done, "mirror", "left").where(F.col("done").isNull() | (F.col("seq") > F.col("done")))
+    new = route_rows(fetches, lines, fresh.select("mirror", "seq", "scheduled_for", "fetch_id"))
+    key = ["mirror", *ROUTE_KEY]
+    details = ["codeshare", "stops", "equipment", "first_seen"]
+    rows = new.withColumn("first_seen", F.col("scheduled_for")).select("seq", *key, *details).unionByName(
+        stored.join(done, "mirror").select(F.col("done").alias("seq"), *key, *details))
+    run = F.col("seq") - F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
+    runs = rows.withColumn("run", run).groupBy(*key, "run").agg(
+        F.min("first_seen").alias("first_seen"), F.max("seq").alias("seq"),
+        F.max_by(F.struct("codeshare", "stops", "equipment"), "seq").alias("last"))
+    newest = files.groupBy("mirror").agg(F.max(F.struct("seq", "scheduled_for", "merged_files")).alias("f"))
+    latest = newest.select("mirror", "f.seq", F.col("f.scheduled_for").alias("merged_until"), "f.merged_files")
+    return runs.join(latest, ["mirror", "seq"]).select(
+        *key, "last.codeshare", "last.stops", "last.equipment", "first_seen", *MERGED_MARKS)
 
 
 def merge_route_file(table: DataFrame, day_rows: DataFrame) -> DataFrame:

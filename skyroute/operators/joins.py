@@ -5,7 +5,7 @@ row count is known from the cleaning gate, so the bound is proven rather than
 guessed from plan statistics) it is broadcast and the route side is never
 shuffled. Past that bound the join shuffles both sides; keys that hold a large
 share of the fact rows (hub airports) are salted: their fact rows spread over
-``salt_buckets`` sub-keys and their dimension rows are copied once per sub-key,
+as many sub-keys as they hold such shares and their dimension rows are copied once per sub-key,
 so no single task receives a hub's routes.
 """
 
@@ -16,20 +16,18 @@ from pyspark.sql import functions as F
 
 # Dimension sides up to this many rows are broadcast (about 150 bytes a row).
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
-DEFAULT_SALT_BUCKETS = 32
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "inner", dim_rows: int | None = None,
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS,
                 hot_share: float | None = None) -> DataFrame:
     """``fact`` joined to ``dim`` on ``fact_key = dim_key``; the dimension key column is dropped.
 
     ``dim_rows`` is the proven row count of ``dim``; when it is at most
     ``max_broadcast_rows`` the dimension is broadcast. Otherwise keys holding more
     than ``hot_share`` of the fact rows (default: one shuffle partition's worth)
-    are salted over ``salt_buckets`` sub-keys.
+    are salted, over one sub-key for each such share they hold.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -42,11 +40,11 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         # A stream cannot be pre-aggregated to find hot keys; each micro-batch
         # is joined to the static side as it is.
         return fact.join(dim_k, fact[fact_key] == dim_k[key], how).drop(key)
-    return _salted_join(fact, dim_k, fact_key, key, how, salt_buckets, hot_share)
+    return _salted_join(fact, dim_k, fact_key, key, how, hot_share)
 
 
 def hot_keys(fact: DataFrame, fact_key: str, share: float) -> DataFrame:
-    """Keys holding more than ``share`` of the fact rows.
+    """Keys holding more than ``share`` of the fact rows, and how many times that share they hold.
 
     At most ``1 / share`` keys qualify, so the result is small by construction;
     the counts are combined map-side before the shuffle.
@@ -56,12 +54,13 @@ def hot_keys(fact: DataFrame, fact_key: str, share: float) -> DataFrame:
     return (
         counts.crossJoin(F.broadcast(total))
         .where(F.col("__rows") > F.col("__total") * F.lit(share))
-        .select(F.col(fact_key).alias("__hot_key"))
+        .select(F.col(fact_key).alias("__hot_key"),
+                F.ceil(F.col("__rows") / (F.col("__total") * F.lit(share))).cast("int").alias("__salts"))
     )
 
 
 def _salted_join(fact: DataFrame, dim_k: DataFrame, fact_key: str, key: str, how: str,
-                 salt_buckets: int, hot_share: float | None) -> DataFrame:
+                 hot_share: float | None) -> DataFrame:
     spark = fact.sparkSession
     if hot_share is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -74,10 +73,10 @@ def _salted_join(fact: DataFrame, dim_k: DataFrame, fact_key: str, key: str, how
         .withColumn(
             "__salt",
             F.when(F.col("__hot_key").isNotNull(),
-                   F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
+                   F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("__salts")))
             .otherwise(F.lit(0)).cast("int"),
         )
-        .drop("__hot_key")
+        .drop("__hot_key", "__salts")
     )
     dim_s = (
         dim_k.join(hot, dim_k[key] == hot["__hot_key"], "left")
@@ -85,11 +84,11 @@ def _salted_join(fact: DataFrame, dim_k: DataFrame, fact_key: str, key: str, how
             "__salt",
             F.explode(
                 F.when(F.col("__hot_key").isNotNull(),
-                       F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                       F.sequence(F.lit(0), F.col("__salts") - 1))
                 .otherwise(F.array(F.lit(0)))
             ),
         )
-        .drop("__hot_key")
+        .drop("__hot_key", "__salts")
     )
     cond = (fact_s[fact_key] == dim_s[key]) & (fact_s["__salt"] == dim_s["__salt"])
     return fact_s.join(dim_s, cond, how).drop(key, "__salt")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyroute.operators.cleaning import UNKNOWN_AIRLINE
 from skyroute.operators.median import exact_median
 from skyroute.schemas import AIRPORT_COLUMNS, ROUTE_RAW_COLUMNS
 
@@ -307,3 +308,24 @@ def route_distance_outliers(distances: DataFrame, ratio: float = OUTLIER_RATIO)
         "distance_km", "pair_median_km", "pair_routes",
         (F.col("distance_km") / F.col("pair_median_km")).alias("ratio"),
     )
+
+
+def codeshare_partners(routes: DataFrame) -> DataFrame:
+    """Per airline and operating partner: the legs it sells as codeshares that the partner flies.
+
+    ``routes`` holds clean routes with their ``codeshare`` text. A row marked ``Y`` is
+    sold, any other is operated; routes without a known airline are left out.
+    Repeats are removed before the join, so a leg meets each airline once.
+    """
+    legs = routes.where(F.col("airline") != UNKNOWN_AIRLINE).select(
+        "airline", "source_airport_id", "dest_airport_id",
+        F.coalesce(F.col("codeshare") == "Y", F.lit(False)).alias("sold")).distinct()
+    leg = ["source_airport_id", "dest_airport_id"]
+    sold = legs.where("sold").select("airline", *leg)
+    operated = legs.where("not sold").select(F.col("airline").alias("partner"), *leg)
+    shared = sold.join(operated, leg).where(F.col("airline") != F.col("partner")).groupBy(
+        "airline", "partner").agg(F.count(F.lit(1)).alias("shared_legs"))
+    totals = sold.groupBy("airline").agg(F.count(F.lit(1)).alias("sold_legs"))
+    return shared.join(totals, "airline").select(
+        "airline", "partner", "shared_legs", "sold_legs",
+        (100.0 * F.col("shared_legs") / F.col("sold_legs")).alias("share_pct"))

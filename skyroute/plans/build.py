@@ -21,7 +21,7 @@ from skyroute.operators.cleaning import (
 )
 from skyroute.operators.enrich import merge_routes, with_distance
 from skyroute.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
-from skyroute.schemas import PUBLISHED_TABLE
+from skyroute.schemas import NULL_TOKENS, PUBLISHED_TABLE
 from skyroute.session import warehouse_dir
 from skyroute.sources.published import (
     Published, TableMissingError, current_path, publish_table,
@@ -54,16 +54,18 @@ class RouteBuild:
 
 def build_routes(airports_raw: DataFrame, routes_raw: DataFrame,
                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                 require_merged: bool = False) -> RouteBuild:
+                 require_merged: bool = False,
+                 text_tokens: tuple[str, ...] = NULL_TOKENS) -> RouteBuild:
     """Clean both raw inputs behind their gates and join them into the published rows.
 
     Raises :class:`CleaningError` naming the stage when a gate fails. With
     ``require_merged`` the joined result is also checked to hold a row.
+    ``text_tokens`` says which texts count as missing in text columns.
     """
-    airport_counts = check_airports(airports_raw)
+    airport_counts = check_airports(airports_raw, text_tokens)
     route_counts = check_routes(routes_raw)
-    airports = clean_airports(airports_raw)
-    routes = clean_routes(routes_raw)
+    airports = clean_airports(airports_raw, text_tokens=text_tokens)
+    routes = clean_routes(routes_raw, text_tokens=text_tokens)
     merged = merge_routes(routes, airports, airport_counts["coordinates"], max_broadcast_rows)
     if require_merged and merged.isEmpty():
         raise CleaningError("merged: no route has an airport at both ends")

@@ -10,18 +10,22 @@ from skyroute.operators.cleaning import CleaningError, bad_airport_id, clean_air
 from skyroute.operators.enrich import airports_for_role
 from skyroute.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from skyroute.schemas import AIRPORT_RAW_COLUMNS, MERGED_COLUMNS, ROLE_COLUMNS, ROUTE_RAW_COLUMNS
-from skyroute.session import warehouse_dir
-from skyroute.sources.published import publish_table
+from skyroute.session import materialize, warehouse_dir
+from skyroute.sources.published import TableMissingError, current_path, publish_table
 from skyroute.sources.raw import FETCHES_TABLE, LINES_TABLE, spread, table_path
 
 
+MIRROR_ROUTES = "mirror_routes"
+MIRROR_ROUTES_SCHEMA = ("mirror string, airline string, source_airport_id string, dest_airport_id string, "
+                        "codeshare string, stops string, equipment string, first_seen timestamp, "
+                        "merged_until timestamp, merged_files bigint")
 _ROLE_SOURCES = [src for src, _ in ROLE_COLUMNS]
 
 
 def load_feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(feed_fetches, feed_lines)`` of a folder of tables."""
     return (spark.read.parquet(table_path(base_dir, FETCHES_TABLE)),
-            spread(spark.read.parquet(table_path(base_dir, LINES_TABLE)), table_path(base_dir, LINES_TABLE)))
+            spread(spark.read.parquet(table_path(base_dir, LINES_TABLE))))
 
 
 def _checked(spark: SparkSession, base_dir: str):
@@ -77,9 +81,32 @@ def route_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_route_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-route table kept up to date across daily route files."""
+    """The stored per-route table of the folder's mirrors, with new daily route files merged into it.
+
+    Only files that the table doesn't hold yet are parsed, and a run without new
+    files stores nothing.
+    """
     fetches, lines, checks = _checked(spark, base_dir)
-    return fd.incremental_route_upsert(fetches, lines, checks)
+    root, stamp = warehouse_dir(spark), table_path(base_dir, LINES_TABLE)
+    try:
+        stored = spark.read.parquet(current_path(spark, root, MIRROR_ROUTES, stamp))
+    except TableMissingError:
+        stored = spark.createDataFrame([], MIRROR_ROUTES_SCHEMA)
+    files = materialize(fd.marked_files(fd.used_route_files(fetches, checks)))
+    done = materialize(fd.merged_files(files, stored))
+    newest = files.groupBy("mirror").agg(F.max("seq").alias("done"))
+    if not newest.join(done, ["mirror", "done"], "left_anti").isEmpty():
+        merged = fd.merge_new_files(fetches, lines, files, done, stored)
+        stored = spark.read.parquet(publish_table(merged, root, MIRROR_ROUTES, stamp=stamp).path)
+    return stored.select(*fd.UPSERT_COLUMNS)
+
+
+def rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Downloaded files that hold a malformed line, with the first one; all such lines are stored."""
+    fetches, lines = load_feeds(spark, base_dir)
+    published = publish_table(fd.malformed_lines(fetches, lines),
+                              f"{warehouse_dir(spark)}/quarantine", "malformed_lines")
+    return fd.rejected_files(fetches, spark.read.parquet(published.path))
 
 
 # ---------------------------------------------------------------- per-mirror snapshot build

@@ -25,13 +25,14 @@ from skyroute.operators.cleaning import (
     route_stage_counts,
 )
 from skyroute.operators.enrich import (
-    merge_routes, orphan_audit as orphan_counts, orphan_routes as orphan_route_rows, with_distance,
+    merge_routes, orphan_audit as orphan_counts, orphan_routes as orphan_route_rows, recover_routes,
+    with_distance,
 )
 from skyroute.plans import analysis as report
 from skyroute.plans.build import (
     RouteBuild, build_from_folder, build_routes, publish_build, publish_folder, published_routes,
 )
-from skyroute.schemas import AIRPORTS_SCHEMA, MERGED_COLUMNS, ROUTES_SCHEMA
+from skyroute.schemas import AIRPORTS_SCHEMA, FILE_NULL_TOKENS, MERGED_COLUMNS, ROUTES_SCHEMA
 from skyroute.session import materialize, run_id, warehouse_dir
 from skyroute.sources.published import (
     column_metadata, publish_table,
@@ -373,6 +374,35 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return net.preview_rows(b.airports, b.merged)
 
 
+def codeshare_partners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each airline, the airlines that fly the legs it only sells."""
+    _, routes_raw = load_raw_tables(spark, base_dir)
+    return net.codeshare_partners(clean_routes(routes_raw, keep=("codeshare",)))
+
+
+def recovered_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes that the build drops for an airport id, won back through the airport's code.
+
+    How many were recovered and how many stay lost is logged.
+    """
+    airports_raw, routes_raw = load_raw_tables(spark, base_dir)
+    counts = check_airports(airports_raw)
+    routes = materialize(recover_routes(routes_raw, clean_airports(airports_raw), counts["coordinates"])
+                         .where("source_by_code or dest_by_code or source_airport_id is null "
+                                "or dest_airport_id is null"))
+    found = routes.where("source_airport_id is not null and dest_airport_id is not null")
+    recovered = found.count()
+    log.info("dropped routes recovered: %d, still lost: %d", recovered, routes.count() - recovered)
+    return found
+
+
+def null_token_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airlines, countries and airports whose route counts change when text such as NA is a real value."""
+    airports_raw, routes_raw = load_raw_tables(spark, base_dir)
+    literal = build_routes(airports_raw, routes_raw, text_tokens=FILE_NULL_TOKENS).merged
+    return agg.changed_route_counts(_merged(spark, base_dir), literal)
+
+
 # ---------------------------------------------------------------- quality reports
 
 def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ NULL_TOKENS = (
     "nan", "null",
 )
 
+# The file's own markers alone, for text columns where words such as NA are real values.
+FILE_NULL_TOKENS = ("\\N", "")
+
 AIRPORTS_SCHEMA = T.StructType([
     T.StructField("airport_id", T.LongType(), False),
     T.StructField("name", T.StringType(), False),

@@ -40,7 +40,8 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 # Raise this when cleaning or joining changes, so that tables built by older rules are rebuilt.
 BUILD_RULES = 2
 
-_spread_copies: dict = {}
+# Inputs of up to this many splits (half a gigabyte by default) are dealt over all cores.
+FEW_SPLITS = 4
 
 
 def input_stamp(spark: SparkSession, paths: list[str]) -> str:
@@ -56,38 +57,26 @@ def _file_stamp(spark: SparkSession, path: str) -> tuple:
     return (int(meta["files"]), int(meta["bytes"] or 0), str(meta["modified"]))
 
 
-def spread(df: DataFrame, source_path: str | None = None) -> DataFrame:
-    """``df`` split over every core when its scan yields fewer splits than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over every core when its scan yields only a few splits.
 
-    A small input stored as one Parquet row group scans as a single task, and
-    every later parse and join would run on one core. Such an input is spread
-    round-robin once per session and checkpointed; later jobs of the session
-    reuse that copy while the file's size and modification time are unchanged.
-    An input that already scans as many splits is returned unchanged.
+    A small file stored as one Parquet row group scans as a single task, and every
+    later parse and join would run on one core. The bound is a fixed number of
+    splits, so at most that many are ever moved, and only the columns in use.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if source_path is None:
-        return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
-    key = (spark.sparkContext.applicationId, source_path, tuple(df.columns),
-           _file_stamp(spark, source_path))
-    if key not in _spread_copies:
-        if df.rdd.getNumPartitions() >= cores:
-            _spread_copies[key] = df
-        else:
-            from skyroute.session import materialize
-            _spread_copies[key] = materialize(df.repartition(cores))
-    return _spread_copies[key]
+    if df.rdd.getNumPartitions() > FEW_SPLITS:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_airports_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw airport fields from an all-text Parquet table."""
-    return spread(_as_text(spark.read.parquet(path), AIRPORT_RAW_COLUMNS), path)
+    return spread(_as_text(spark.read.parquet(path), AIRPORT_RAW_COLUMNS))
 
 
 def read_routes_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw route fields from an all-text Parquet table."""
-    return spread(_as_text(spark.read.parquet(path), ROUTE_RAW_COLUMNS), path)
+    return spread(_as_text(spark.read.parquet(path), ROUTE_RAW_COLUMNS))
 
 
 def load_raw_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

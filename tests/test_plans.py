@@ -54,9 +54,9 @@ def test_salted_join_matches_the_plain_join(spark):
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c2")], "id bigint, name string")
     expected = sorted(tuple(r) for r in fact.join(dim, fact.k == dim.id).select("k", "v", "name").collect())
     salted = lookup_join(fact, dim, "k", "id", "inner", dim_rows=4, max_broadcast_rows=0,
-                         salt_buckets=7, hot_share=0.1)
+                         hot_share=0.1)
     assert sorted(tuple(r) for r in salted.select("k", "v", "name").collect()) == expected
     left = lookup_join(fact, dim, "k", "id", "left", dim_rows=4, max_broadcast_rows=0,
-                       salt_buckets=7, hot_share=0.1)
+                       hot_share=0.1)
     assert left.where(F.col("name").isNull()).count() == 1
     assert left.count() == len(expected) + 1
