@@ -225,6 +225,9 @@ UPSERT_COLUMNS = ["mirror", *ROUTE_KEY, "codeshare", "stops", "equipment", "firs
 
 # The stored table also names the last file merged for the row's mirror, and a digest of all merged ones.
 MERGED_MARKS = ["merged_until", "merged_files"]
+STORED_SCHEMA = ("mirror string, airline string, source_airport_id string, dest_airport_id string, "
+                 "codeshare string, stops string, equipment string, first_seen timestamp, "
+                 "merged_until timestamp, merged_files bigint")
 
 
 def route_rows(fetches: DataFrame, lines: DataFrame, used: DataFrame) -> DataFrame:
@@ -287,6 +290,13 @@ def merge_new_files(fetches: DataFrame, lines: DataFrame, files: DataFrame, done
         *key, "last.codeshare", "last.stops", "last.equipment", "first_seen", *MERGED_MARKS)
 
 
+def incremental_route_upsert(fetches: DataFrame, lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """The route table after every used file, starting from an empty one."""
+    empty = fetches.sparkSession.createDataFrame([], STORED_SCHEMA)
+    files = marked_files(used_route_files(fetches, checks))
+    return merge_new_files(fetches, lines, files, merged_files(files, empty), empty).select(*UPSERT_COLUMNS)
+
+
 def merge_route_file(table: DataFrame, day_rows: DataFrame) -> DataFrame:
     """Merge one day's route file of each mirror into the upserted table, by key.
 

@@ -16,9 +16,6 @@ from skyroute.sources.raw import FETCHES_TABLE, LINES_TABLE, spread, table_path
 
 
 MIRROR_ROUTES = "mirror_routes"
-MIRROR_ROUTES_SCHEMA = ("mirror string, airline string, source_airport_id string, dest_airport_id string, "
-                        "codeshare string, stops string, equipment string, first_seen timestamp, "
-                        "merged_until timestamp, merged_files bigint")
 _ROLE_SOURCES = [src for src, _ in ROLE_COLUMNS]
 
 
@@ -91,7 +88,7 @@ def incremental_route_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         stored = spark.read.parquet(current_path(spark, root, MIRROR_ROUTES, stamp))
     except TableMissingError:
-        stored = spark.createDataFrame([], MIRROR_ROUTES_SCHEMA)
+        stored = spark.createDataFrame([], fd.STORED_SCHEMA)
     files = materialize(fd.marked_files(fd.used_route_files(fetches, checks)))
     done = materialize(fd.merged_files(files, stored))
     newest = files.groupBy("mirror").agg(F.max("seq").alias("done"))
