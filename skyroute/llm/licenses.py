@@ -11,7 +11,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,23 +19,89 @@ from pyspark.sql import functions as F
 
 COVERAGE = 0.8
 
-# Licence notices as their publishers word them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                    "International License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-                "software and associated documentation files (the \"Software\"), to deal in the "
-                "Software without restriction",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, "
-                "are permitted provided that the following conditions are met",
+# The names that notices give a licence; a name without a version stands for every version without its own entry.
+LICENSES = {
+    "Apache": ("Apache License",),
+    "Apache-1.1": ("Apache License, Version 1.1", "Apache 1.1"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0"),
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "Zlib": ("zlib License",),
+    "Unlicense": ("Unlicense", "the Unlicense"),
+    "BSD": ("BSD License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "BSL-1.0": ("Boost Software License", "BSL 1.0"),
+    "BUSL-1.1": ("Business Source License", "BSL 1.1"),
+    "MPL": ("Mozilla Public License",),
+    "EPL": ("Eclipse Public License",),
+    "CC0-1.0": ("CC0", "Creative Commons Zero"),
+    "GFDL": ("GNU Free Documentation License",),
 }
-
-_WORD = re.compile(r"\w+")
+for _name, _versions in {"MPL": ("1.1", "2.0"), "EPL": ("1.0", "2.0")}.items():
+    for _version in _versions:
+        LICENSES[f"{_name}-{_version}"] = (
+            f"{LICENSES[_name][0]}, version {_version}", f"{_name} {_version}")
+for _name, _kind, _versions in (("GPL", "", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser ", ("2.0", "2.1", "3.0")),
+                                ("AGPL", "Affero ", ("1.0", "3.0"))):
+    LICENSES[_name] = (f"GNU {_kind}General Public License", f"GNU {_name}")
+    for _version in _versions:
+        _short = _version.removesuffix(".0")
+        LICENSES[f"{_name}-{_version}"] = (
+            f"GNU {_kind}General Public License, version {_short}", f"GNU {_kind}General Public License v{_short}",
+            f"version {_short} of the GNU {_kind}General Public License",
+            f"{_name} {_short}", f"{_name} version {_short}", f"{_name}v{_short}",
+            f"GNU {_kind}General Public License as published by the Free Software Foundation, "
+            f"either version {_short} of the License")
+LICENSES["LGPL-2.0"] += ("GNU Library General Public License, version 2",)
+for _name, _kind in {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
+                     "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+    LICENSES[f"CC-{_name}"] = (f"CC {_name}", f"Creative Commons Attribution{_kind}")
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        LICENSES[f"CC-{_name}-{_version}"] = (
+            f"CC {_name} {_version}", f"Creative Commons Attribution{_kind} {_version}")
+
+# Notices by the name they are reported under, each in one or more wordings. A year stands for any year.
+NOTICES = {name: (*(f"{lead} {said}" for said in names for lead in ("under", "under the terms of the", "or")),
+                  f"SPDX-License-Identifier: {name}") for name, names in LICENSES.items()}
+for _name, _wordings in {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
+    "MIT": ("Released under the MIT License",),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0",),
+    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+                     "International License",),
+    "MIT-text": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                 "software and associated documentation files (the \"Software\"), to deal in the "
+                 "Software without restriction",),
+    "BSD-text": ("Redistribution and use in source and binary forms, with or without modification, "
+                 "are permitted provided that the following conditions are met",),
+    "ISC-text": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+                 "without fee is hereby granted",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "public-domain": ("released into the public domain", "dedicated to the public domain",
+                      "This work is in the public domain"),
+    "SPDX-other": ("SPDX-License-Identifier",),
+    "copyright": ("©", "Copyright ©", "Copyright © 2000", "Copyright (c)", "Copyright (c) 2000", "(c) 2000",
+                  "Copyright 2000", "Copyright by"),
+    "rights-reserved": ("All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés",
+                        "Todos los derechos reservados"),
+    "some-rights-reserved": ("Some rights reserved",),
+}.items():
+    NOTICES[_name] = (*_wordings, *NOTICES.get(_name, ()))
+
+# A number before a decimal point keeps the point, so that 2.1 differs from 2 followed by a 1.
+_WORD = re.compile(r"\w+(?:(?<=\d)\.(?=\d))?|©|\(c\)")
+_YEAR = re.compile(r"(?:19|20)\d\d")
+# Too frequent in other texts to search for if a notice has other words.
+_FREQUENT = frozenset(
+    "a an and by for in is of or the to under terms version this work free public general released source software".split())
+
+
+def _plain(words: list[str]) -> list[str]:
+    """Words as they are compared: without decimal points, and every year alike."""
+    return ["<year>" if _YEAR.fullmatch(w) else w.rstrip(".") for w in words]
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -81,45 +147,58 @@ class NoticeFinder:
     """Finds the templates of which at least ``coverage`` of the words align with a part of a text.
 
     A part can only reach the coverage if it holds one of the template's ``telling``
-    words: of these there is one more than a match may lack. Longer words are taken first, being rarer.
+    words: of these there is one more than a match may lack. Rare and longer words are taken first.
     """
 
-    def __init__(self, notices: Mapping[str, str], coverage: float = COVERAGE):
+    def __init__(self, notices: Mapping[str, str | Sequence[str]], coverage: float = COVERAGE):
         self.coverage = coverage
-        self.templates = {name: _WORD.findall(text.lower()) for name, text in notices.items()}
-        self.telling: dict[str, list[tuple[str, int]]] = {}
-        for name, words in self.templates.items():
-            lacking = len(words) - math.ceil(coverage * len(words) - 1e-9)
-            chosen = sorted(range(len(words)), key=lambda i: (-len(words[i]), i))[:lacking + 1]
-            for i in chosen:
-                self.telling.setdefault(words[i], []).append((name, i))
+        self.templates = [(name, _plain(_WORD.findall(wording.lower()))) for name, wordings in notices.items()
+                          for wording in ([wordings] if isinstance(wordings, str) else wordings)]
+        self.distinct = [frozenset(words) for _, words in self.templates]
+        self.lacking = [len(words) - math.ceil(coverage * len(words) - 1e-9) for _, words in self.templates]
+        self.telling: dict[str, list[tuple[int, int]]] = {}
+        for n, (_, words) in enumerate(self.templates):
+            fit = [i for i, w in enumerate(words) if w != "<year>" and not w.isdigit()]
+            if len(fit) <= self.lacking[n]:
+                fit = list(range(len(words)))
+            for i in sorted(fit, key=lambda i: (words[i] in _FREQUENT, -len(words[i]), i))[:self.lacking[n] + 1]:
+                self.telling.setdefault(words[i], []).append((n, i))
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
-        """``(name, coverage, first word, last word)`` of each notice, by position; words count from 0."""
+        """``(name, coverage, first word, last word)`` of each notice, by position.
+
+        Words count from 0, and the sign © counts as one.
+        """
         words = _WORD.findall(text.lower())
-        found: dict[str, list[tuple[float, int, int]]] = {}
+        found: dict[int, list[tuple[int, int, int]]] = {}
         for at, word in enumerate(words):
-            for name, i in self.telling.get(word, ()):
-                template = self.templates[name]
-                if any(first <= at <= last for _, first, last in found.get(name, ())):
+            for n, i in self.telling.get(word, ()):
+                template, lacking = self.templates[n][1], self.lacking[n]
+                if any(first <= at <= last for _, first, last in found.get(n, ())):
+                    continue
+                start = max(0, at - i - lacking - 2)
+                part = _plain(words[start:at - i + len(template) + lacking + 2])
+                if len(self.distinct[n].difference(part)) > lacking:
+                    continue
+                pairs = align(part, template)
+                if len(pairs) < len(template) - lacking:
                     continue
-                slack = len(template) - math.ceil(self.coverage * len(template) - 1e-9) + 2
-                start = max(0, at - i - slack)
-                pairs = align(words[start:at - i + len(template) + slack], template)
-                if len(pairs) >= self.coverage * len(template) - 1e-9:
-                    first, last = start + pairs[0][0], start + pairs[-1][0]
-                    found.setdefault(name, []).append((len(pairs) / len(template), first, last))
+                first, last = start + pairs[0][0], start + pairs[-1][0]
+                # Two words say too little to be a notice with others between them.
+                if len(template) > 2 or last - first < 2:
+                    found.setdefault(n, []).append((len(pairs), first, last))
         # Where notices overlap, the one with the most aligned words is meant.
-        rows = sorted(((name, *hit) for name, hits in found.items() for hit in hits),
-                      key=lambda r: (-round(r[1] * len(self.templates[r[0]])), -r[1], r[0], r[2]))
+        rows = sorted(((self.templates[n][0], size / len(self.templates[n][1]), first, last, size)
+                       for n, hits in found.items() for size, first, last in hits),
+                      key=lambda r: (-r[4], -r[1], r[0], r[2]))
         kept: list[tuple[str, float, int, int]] = []
-        for row in rows:
+        for *row, _ in rows:
             if all(row[3] < other[2] or other[3] < row[2] for other in kept):
-                kept.append(row)
+                kept.append(tuple(row))
         return sorted(kept, key=lambda r: r[2])
 
 
-def find_notices(docs: DataFrame, notices: Mapping[str, str] | None = None,
+def find_notices(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] | None = None,
                  coverage: float = COVERAGE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per notice found: key, ``license``, ``coverage``, ``first_word`` and ``last_word``.
 
@@ -129,7 +208,7 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] | None = None,
     """
     finder = NoticeFinder(NOTICES if notices is None else notices, coverage)
     # Texts without any telling word are left out before they reach Python.
-    telling = "(?iu)" + "|".join(sorted(finder.telling))
+    telling = r"(?iu)(?<![a-z0-9_])(?:" + "|".join(re.escape(word) for word in sorted(finder.telling)) + ")"
     rows = docs.select(F.col(key).alias("k"), F.col(text).cast("string").alias("t")).where(
         F.col("t").rlike(telling))
 

@@ -222,6 +222,25 @@ def test_license_notices(spark, odd, empty):
     assert find_notices(odd).count() == 0 and find_notices(empty).count() == 0
 
 
+def test_every_kind_of_notice_is_found(spark):
+    kinds = {
+        "All rights reserved.": ["rights-reserved"], "Copyright (c) 2021 Acme": ["copyright"],
+        "© 2020 Acme. All rights reserved.": ["copyright", "rights-reserved"],
+        "the copyright law of 1976": [], "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: EUPL-1.2": ["SPDX-other"],
+        "Distributed under the Mozilla Public License 2.0": ["MPL-2.0"], "Released under CC0 1.0": ["CC0-1.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted": ["ISC-text"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Released under the MIT License.": ["MIT"],
+        "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"]}
+    found = find_notices(docs(spark, [(i, f"Some text.\n{t}", "a") for i, t in enumerate(kinds)])).collect()
+    for i, (text, names) in enumerate(kinds.items()):
+        assert sorted(r.license for r in found if r.doc_id == i) == names, text
+
+
 def test_replies_are_linked_through_their_quotes(spark):
     frame = spark.createDataFrame([
         (1, "Shall we meet?\nOn Monday perhaps."), (2, "Yes.\n> Shall we  meet?\n> On Monday perhaps."),
