@@ -50,16 +50,17 @@ for _name, _kind, _versions in (("GPL", "", ("1.0", "2.0", "3.0")), ("LGPL", "Le
         LICENSES[f"{_name}-{_version}"] = (
             f"GNU {_kind}General Public License, version {_short}", f"GNU {_kind}General Public License v{_short}",
             f"version {_short} of the GNU {_kind}General Public License",
-            f"{_name} {_short}", f"{_name} version {_short}", f"{_name}v{_short}",
+            f"{_name} {_short}", f"{_name} version {_short}", f"{_name}v{_short}", f"{_name} v{_short}",
             f"GNU {_kind}General Public License as published by the Free Software Foundation, "
             f"either version {_short} of the License")
 LICENSES["LGPL-2.0"] += ("GNU Library General Public License, version 2",)
 for _name, _kind in {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
                      "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
-    LICENSES[f"CC-{_name}"] = (f"CC {_name}", f"Creative Commons Attribution{_kind}")
+    _split = _kind.replace("NonC", "Non-C").replace("ShareA", "Share-A").replace("NoD", "No-D")
+    _said = dict.fromkeys((f"CC {_name}", *(f"Creative Commons Attribution{k}" for k in (_kind, _split))))
+    LICENSES[f"CC-{_name}"] = tuple(_said)
     for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
-        LICENSES[f"CC-{_name}-{_version}"] = (
-            f"CC {_name} {_version}", f"Creative Commons Attribution{_kind} {_version}")
+        LICENSES[f"CC-{_name}-{_version}"] = tuple(f"{said} {_version}" for said in _said)
 
 # Notices by the name they are reported under, each in one or more wordings. A year stands for any year.
 NOTICES = {name: (*(f"{lead} {said}" for said in names for lead in ("under", "under the terms of the", "or")),
@@ -96,7 +97,25 @@ _WORD = re.compile(r"\w+(?:(?<=\d)\.(?=\d))?|©|\(c\)")
 _YEAR = re.compile(r"(?:19|20)\d\d")
 # Too frequent in other texts to search for if a notice has other words.
 _FREQUENT = frozenset(
-    "a an and by for in is of or the to under terms version this work free public general released source software".split())
+    "a an and by for in is of or the to under terms version this work free public general source software mit".split())
+# Words that tell licences apart. A notice has all that its template has, and no others between its words.
+_APART = frozenset(
+    "apache mit isc zlib bsd boost business mozilla eclipse cc0 zero lesser library affero documentation unlicense "
+    "nc sa nd noncommercial commercial sharealike share noderivatives noderivs derivatives v1 v2 v3".split())
+# These too, but they may also repeat a name in brackets: "General Public License (GPL)".
+_NAMES = frozenset("general gpl lgpl agpl mpl epl bsl cc attribution gplv1 gplv2 gplv3 lgplv2 lgplv3 agplv1 agplv3".split())
+
+
+def _versions(words: list[str]) -> list[str]:
+    """For each word, the version number that starts there, without a final .0; else an empty string."""
+    found = []
+    for i, word in enumerate(words):
+        if not word.rstrip(".").isdigit() or len(word) > 3 or i and words[i - 1].endswith("."):
+            found.append("")
+        else:
+            minor = words[i + 1] if word.endswith(".") and i + 1 < len(words) else "0"
+            found.append(word.rstrip(".") + ("" if minor.rstrip(".") == "0" else f".{minor}"))
+    return found
 
 
 def _plain(words: list[str]) -> list[str]:
@@ -147,13 +166,18 @@ class NoticeFinder:
     """Finds the templates of which at least ``coverage`` of the words align with a part of a text.
 
     A part can only reach the coverage if it holds one of the template's ``telling``
-    words: of these there is one more than a match may lack. Rare and longer words are taken first.
+    words: of these there is one more than a match may lack, or a single one that none may
+    lack. Rare and longer words are taken first. Words and versions that tell licences
+    apart must all align, and no others may stand between the aligned words.
     """
 
     def __init__(self, notices: Mapping[str, str | Sequence[str]], coverage: float = COVERAGE):
         self.coverage = coverage
-        self.templates = [(name, _plain(_WORD.findall(wording.lower()))) for name, wordings in notices.items()
-                          for wording in ([wordings] if isinstance(wordings, str) else wordings)]
+        wordings = [(name, _WORD.findall(wording.lower())) for name, several in notices.items()
+                    for wording in ([several] if isinstance(several, str) else several)]
+        self.templates = [(name, _plain(words)) for name, words in wordings]
+        self.versions = [[v for v in _versions(words) if v] for _, words in wordings]
+        self.apart = [{i for i, w in enumerate(words) if w in _APART or w in _NAMES} for _, words in self.templates]
         self.distinct = [frozenset(words) for _, words in self.templates]
         self.lacking = [len(words) - math.ceil(coverage * len(words) - 1e-9) for _, words in self.templates]
         self.telling: dict[str, list[tuple[int, int]]] = {}
@@ -161,9 +185,21 @@ class NoticeFinder:
             fit = [i for i, w in enumerate(words) if w != "<year>" and not w.isdigit()]
             if len(fit) <= self.lacking[n]:
                 fit = list(range(len(words)))
-            for i in sorted(fit, key=lambda i: (words[i] in _FREQUENT, -len(words[i]), i))[:self.lacking[n] + 1]:
+            fit.sort(key=lambda i: (words[i] in _FREQUENT, -len(words[i]), i))
+            sure = [i for i in fit if i in self.apart[n] and words[i] not in _FREQUENT][:1]
+            for i in sure or fit[:self.lacking[n] + 1]:
                 self.telling.setdefault(words[i], []).append((n, i))
 
+    def _same_licence(self, n: int, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether the part of ``words`` that aligns with template ``n`` names its licence and version, and no other."""
+        if not self.apart[n] and not self.versions[n]:
+            return True
+        aligned = {at for at, _ in pairs}
+        first, last = pairs[0][0], pairs[-1][0]
+        return (self.apart[n] <= {i for _, i in pairs}
+                and not any(words[at] in _APART for at in range(first, last) if at not in aligned)
+                and [v for v in _versions(words[first:last + 2])[:last + 1 - first] if v] == self.versions[n])
+
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(name, coverage, first word, last word)`` of each notice, by position.
 
@@ -181,7 +217,8 @@ class NoticeFinder:
                 if len(self.distinct[n].difference(part)) > lacking:
                     continue
                 pairs = align(part, template)
-                if len(pairs) < len(template) - lacking:
+                if len(pairs) < len(template) - lacking or not self._same_licence(
+                        n, words[start:start + len(part) + 1], pairs):
                     continue
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 # Two words say too little to be a notice with others between them.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyroute.llm import near_dedup, toxicity
 from skyroute.llm.embedding_dedup import near_duplicates
 from skyroute.llm.exact_dedup import exact_duplicates
-from skyroute.llm.licenses import align, find_notices
+from skyroute.llm.licenses import NOTICES, NoticeFinder, align, find_notices
 from skyroute.llm.near_dedup import near_duplicate_texts
 from skyroute.llm.piece_codec import encode_decode
 from skyroute.llm.quality import score_quality
@@ -241,6 +241,24 @@ def test_every_kind_of_notice_is_found(spark):
         assert sorted(r.license for r in found if r.doc_id == i) == names, text
 
 
+def test_sibling_licences_are_told_apart():
+    finder = NoticeFinder(NOTICES)
+    for text, names in {
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"], "Licensed under CC BY 3.0": ["CC-BY-3.0"],
+        "Licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License": ["GPL"],
+        "This work is licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "This library is licensed under the GNU General Public License (GPL) version 3": ["GPL-3.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 2": ["Apache-2.0"],
+        "Licensed under the Academic Free License, Version 2.0": [], "Released under the ISC License": ["ISC"],
+        "Licensed under the MIT License or the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
+    }.items():
+        assert [hit[0] for hit in finder.find(text)] == names, text
+
+
 def test_replies_are_linked_through_their_quotes(spark):
     frame = spark.createDataFrame([
         (1, "Shall we meet?\nOn Monday perhaps."), (2, "Yes.\n> Shall we  meet?\n> On Monday perhaps."),
