@@ -269,3 +269,14 @@ def test_replies_are_linked_through_their_quotes(spark):
     assert got[2] == (1, 1, 1, "Yes.") and got[3] == (2, 1, 2, "Good.") and got[4] == (1, 1, 1, "Noon?")
     assert got[5] == (None, 5, 0, "Unrelated") and got[6] == (None, 6, 0, "") and got[7][:3] == (None, 7, 0)
     assert got[None][:3] == (None, None, None) and link_replies(frame.where("false")).count() == 0
+
+
+def test_replies_to_blank_and_missing_messages_stay_in_their_conversation(spark):
+    # Made-up messages: 2 is blank, and the messages between 1 and 4 and between 0 and 5 are missing.
+    frame = spark.createDataFrame([
+        (0, "Who has the key?"), (1, "Shall we meet?"), (2, "\n> Shall we meet?"), (3, "Hello?\n> \n> > Shall we meet?"),
+        (4, "Noon.\n> Lost words.\n> > Shall we meet?"), (5, "Fine.\n> > > Who has the key?"),
+        (6, "Bye.\n> Fine.\n> > > > Who has the key?"),
+    ], "message_id long, text string")
+    got = {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in link_replies(frame).collect()}
+    assert got == {0: (None, 0, 0), 1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (1, 1, 2), 5: (0, 0, 3), 6: (5, 0, 4)}
