@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyroute.llm.alignment import align_tokenizers
 from skyroute.llm.embedding_dedup import near_duplicates
 from skyroute.llm.exact_dedup import exact_duplicates
 from skyroute.llm.licenses import find_notices
 from skyroute.llm.near_dedup import near_duplicate_texts
+from skyroute.llm.phrases import mine_phrases
 from skyroute.llm.piece_codec import encode_decode
 from skyroute.llm.quality import score_quality
+from skyroute.llm.sharding import shard_documents
 from skyroute.llm.source_mix import mix_sources
 from skyroute.llm.token_counts import count_tokens, read_vocabulary, vocabulary_path
 from skyroute.llm.toxicity import fit_from_labels, score_toxicity
@@ -71,3 +74,25 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice found in the documents."""
     return find_notices(read_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return mine_phrases(read_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual their linked ids are."""
+    return align_tokenizers(read_table(spark, folder, "documents"), read_vocabulary(vocabulary_path()),
+                            read_vocabulary(vocabulary_path("piece_bpe_32k.model")), keep_groups=False)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes, equal texts together.
+
+    ``law`` names what the shards balance; places change when shards are added, so
+    ``grown_shard`` is null.
+    """
+    placed = shard_documents(read_table(spark, folder, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -48,6 +49,12 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _long_run(text: str) -> bool:
+    """Whether ``text`` may hold an unbroken run that is slow to merge."""
+    runs = list(map(len, text.split()))
+    return max(runs, default=0) > LONG_RUN or len(text) - sum(runs) - len(runs) > LONG_RUN
+
+
 class ByteLevelCounter:
     """Counts tokens of a byte-level vocabulary given as the content of its JSON file.
 
@@ -63,16 +70,15 @@ class ByteLevelCounter:
         spec = json.loads(content)
         to_byte = _byte_of_symbol()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(to_byte[c] for c in piece): rank
-                 for piece, rank in spec["model"]["vocab"].items() if piece not in special}
+        self.ranks = {bytes(to_byte[c] for c in piece): rank
+                      for piece, rank in spec["model"]["vocab"].items() if piece not in special}
         self._fast = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN,
-                                       mergeable_ranks=ranks, special_tokens=special)
+                                       mergeable_ranks=self.ranks, special_tokens=special)
         self._special = list(special)
         self._own = Tokenizer.from_str(content.decode("utf-8"))
 
     def _count_part(self, text: str) -> int:
-        runs = list(map(len, text.split()))
-        if max(runs, default=0) > LONG_RUN or len(text) - sum(runs) - len(runs) > LONG_RUN:
+        if _long_run(text):
             return len(self._own.encode(text, add_special_tokens=False))
         if any(s in text for s in self._special):
             return len(self._fast.encode(text, allowed_special="all"))
@@ -81,6 +87,18 @@ class ByteLevelCounter:
     def count(self, text: str) -> int:
         return sum(map(self._count_part, safe_parts(text)))
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """The token ids of ``text``, in which special tokens' strings are ordinary text."""
+        found = []
+        for part in safe_parts(text):
+            if _long_run(part):
+                self._own.encode_special_tokens = True
+                found.append(np.array(self._own.encode(part, add_special_tokens=False).ids, np.uint32))
+                self._own.encode_special_tokens = False
+            else:
+                found.append(self._fast.encode_to_numpy(part, disallowed_special=()))
+        return np.concatenate(found)
+
 
 def safe_parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
     """``text`` in parts of at least ``part_chars`` characters, cut only where no token can cross."""
