@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroute.llm.hashing import STEP, mix64
 from skyroute.llm.linking import (
     block_count, block_of, by_block, components, smallest_connected, whole_groups,
 )
@@ -43,14 +44,6 @@ SLICE_WORDS = 200_000
 COLUMNS = 4_096
 
 _WORD = re.compile(r"\w+")
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """A bijective 64-bit hash (the finaliser of splitmix64)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
 
 
 def word_lists(texts: list[str | None]) -> list[list[str]]:
@@ -67,15 +60,15 @@ def shingles(words: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     codes, distinct = pd.factorize(np.array(list(chain.from_iterable(padded)), dtype=object))
     if not len(codes):
         return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, int)
-    hashes = _mix(pd.util.hash_array(distinct, categorize=False))[codes]
+    hashes = mix64(pd.util.hash_array(distinct, categorize=False))[codes]
     rolled = np.zeros(len(codes) - WORDS + 1, np.uint64)
     for i in range(WORDS):
-        rolled = rolled * _STEP + hashes[i:i + len(rolled)]
+        rolled = rolled * STEP + hashes[i:i + len(rolled)]
     first = np.cumsum(lengths) - lengths
     count = np.maximum(lengths - WORDS + 1, 0)
     text = np.repeat(np.arange(len(words)), count)
     start = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(len(text))
-    hashes = _mix(rolled[start])
+    hashes = mix64(rolled[start])
     order = np.lexsort((hashes, text))
     text, hashes = text[order], hashes[order]
     new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])])
@@ -179,7 +172,7 @@ class WeightedSampler:
         for k, factor in enumerate(self.factors):
             x = hashes * factor
             x ^= x >> np.uint64(32)
-            x *= _STEP
+            x *= STEP
             i = (x >> np.uint64(64 - self.BITS)).astype(np.int64)
             j = (x >> np.uint64(64 - 2 * self.BITS)).astype(np.int64) & low
             shift = ((x >> np.uint64(12)) & np.uint64(0xFFFFFF)).astype(np.float32) / np.float32(1 << 24)
@@ -198,7 +191,7 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     bands = samples.reshape(len(samples), BANDS, BAND_SAMPLES)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2]).copy()
     for i in range(BAND_SAMPLES):
-        keys = _mix(keys * _STEP + bands[:, :, i])
+        keys = mix64(keys * STEP + bands[:, :, i])
     return keys.view(np.int64)
 
 
@@ -233,7 +226,7 @@ def _elements(docs: DataFrame, shared) -> DataFrame:
                 text, hashes, count = shingles(words)
                 steps = np.repeat(idf_steps(hashes, shared.value), count)
                 nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                names = _mix(np.repeat(hashes, count) + nth.astype(np.uint64)).astype(np.uint32)
+                names = mix64(np.repeat(hashes, count) + nth.astype(np.uint64)).astype(np.uint32)
                 ends = np.cumsum(np.bincount(text, count, len(words)).astype(int))
                 cut = list(zip([0, *ends], ends))
                 yield batch.iloc[rows][["node", "buckets"]].assign(
@@ -266,18 +259,27 @@ def weighted_jaccard(names: list[bytes], steps: list[bytes]) -> np.ndarray:
 
 
 def _verified_links(members: DataFrame, key: list[str], similarity: float) -> DataFrame:
-    """Links between the rows that share ``key``: each row and the smallest node it is connected with."""
+    """Links between the components known so far that similar rows sharing ``key`` connect.
+
+    ``component`` names a row's component. Of those that a task finds connected, each
+    is linked with one: a ``hub`` where there is one. Hubs are the same in all tasks of
+    a bucket, so tasks repeat each other's links, and repeated ones are dropped.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, key):
-            node = rows["node"].to_numpy()
-            if len(node) > 1:
-                alike = weighted_jaccard(list(rows["names"]), list(rows["steps"])) >= similarity - 1e-6
-                least = smallest_connected(*np.nonzero(alike), node)
-                if (least != node).any():
-                    yield pd.DataFrame({"src": node, "dst": least})[least != node]
+            known, place = np.unique(rows["component"].to_numpy(), return_inverse=True)
+            if len(known) > 1:
+                alike = np.nonzero(weighted_jaccard(list(rows["names"]), list(rows["steps"])) >= similarity - 1e-6)
+                hub = np.zeros(len(known), bool)
+                hub[place[rows["hub"].to_numpy(bool)]] = True
+                order = np.lexsort((known, ~hub))
+                rank = np.argsort(order)
+                root = known[order[smallest_connected(place[alike[0]], place[alike[1]], rank)]]
+                if (root != known).any():
+                    yield pd.DataFrame({"src": known, "dst": root})[root != known]
 
-    return by_block(members, key).mapInPandas(compare, "src long, dst long")
+    return by_block(members, key).mapInPandas(compare, "src long, dst long").distinct()
 
 
 def _candidate_buckets(texts: DataFrame) -> DataFrame:
@@ -300,7 +302,7 @@ def _left_over(filed: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
         F.max_by("component", F.struct("rows", "component")).alias("main"),
         F.sum("rows").alias("all"), F.max("rows").alias("most")).where("all > most").select(
         "key", "main", (F.col("all") - F.col("most")).alias("others"))
-    large = large.join(largest, "key")
+    large = large.drop("hub").join(largest, "key").withColumn("hub", F.col("component") == F.col("main"))
     return large.where(F.col("component") != F.col("main")), large
 
 
@@ -317,7 +319,8 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = SIMILARITY, key: s
     Every row of a bucket is compared with its own block and with the bucket's first
     one. Only rows of large buckets that this leaves outside the bucket's largest
     component are then compared with all others, so a large family of copies costs
-    in proportion to its size and no link is passed over.
+    in proportion to its size and no link is passed over. Only links that connect
+    something new are stored: about one for each row of a bucket, at most.
     """
     rows = docs.select(F.col(key).cast("long").alias("k"), F.col(text).cast("string").alias("t"))
     usable = rows.where(F.col("k").isNotNull() & F.col("t").isNotNull())
@@ -331,7 +334,8 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = SIMILARITY, key: s
         "node", "names", "steps", F.col("bucket.key").alias("key"), blocks.alias("blocks"),
         block_of(F.col("node"), blocks).alias("block")))
 
-    with_first = filed.withColumn("part", F.explode(F.when(
+    filed = filed.withColumn("hub", F.col("block") == 0)
+    with_first = filed.withColumn("component", F.col("node")).withColumn("part", F.explode(F.when(
         F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))))
     links = materialize(_verified_links(with_first, ["key", "part"], similarity))
     if not filed.where(F.col("blocks") > 1).isEmpty():
@@ -342,7 +346,7 @@ def near_duplicate_texts(docs: DataFrame, similarity: float = SIMILARITY, key: s
             everyone.withColumn("part", F.col("block")).withColumn(
                 "group", F.explode(F.sequence(F.lit(0), groups - 1))))
         again = _verified_links(crossed, ["key", "part", "group"], similarity)
-        links = materialize(links.unionByName(again.select("src", "dst")))
+        links = materialize(links.unionByName(again))
     joined = components(links)
     groups = texts.select("digest", "node").join(joined, "node", "left").select(
         F.col("digest").alias("d"), F.xxhash64("digest").alias("h"),

@@ -156,6 +156,41 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert near_duplicate_texts(empty).count() == 0
 
 
+def borderline_family(size):
+    """Made-up copies of one text, each with so many edits that only some of them are similar enough to link."""
+    rng, texts = random.Random(size), {}
+    for i in range(size):
+        words = prose(0, 100).split()
+        for at in rng.sample(range(100), 2):
+            words[at] = f"edit{i}x{at}"
+        texts[i] = " ".join(words)
+    return texts
+
+
+def test_links_grow_in_step_with_a_family_of_copies(spark, monkeypatch):
+    stored, filed = [], []
+    join, bucket = near_dedup.components, near_dedup._candidate_buckets
+
+    def counted(links):
+        stored.append(links.count())
+        return join(links)
+
+    def counted_buckets(texts):
+        found = bucket(texts)
+        filed.append(found.agg(F.sum(F.size("buckets"))).first()[0])
+        return found
+
+    monkeypatch.setattr(near_dedup, "components", counted)
+    monkeypatch.setattr(near_dedup, "_candidate_buckets", counted_buckets)
+    for size in (250, 2_000):
+        texts = borderline_family(size)
+        frame = docs(spark, [(i, t, "a") for i, t in texts.items()])
+        got = {r.doc_id: r.group_id for r in near_duplicate_texts(frame, block_rows=128).collect()}
+        assert stored[-1] <= filed[-1], size
+        if size == 250:
+            assert got == brute_groups(texts)
+
+
 def test_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 8))
