@@ -157,20 +157,20 @@ def rejected_files(fetches: DataFrame, malformed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- route snapshots
 
 def used_route_files(fetches: DataFrame, checks: DataFrame) -> DataFrame:
-    """Per mirror and scheduled day, the passing route attempt used, numbered in day order.
+    """Per mirror and scheduled day, the passing route attempt used and its size, numbered in day order.
 
     On a day with several passing attempts the latest finish wins, then the
     highest id. The result has one row per mirror-day, so the window over it is small.
     """
     passing = (
         with_mirror(fetches).where(F.col("dataset") == "routes")
-        .join(checks.where("passed").select("fetch_id"), "fetch_id")
+        .join(checks.where("passed").select("fetch_id", "lines", "bytes"), "fetch_id")
     )
     per_day = passing.groupBy("mirror", "scheduled_for").agg(
-        F.max(F.struct("fetched_at", "fetch_id")).alias("b"))
+        F.max(F.struct("fetched_at", "fetch_id", "lines", "bytes")).alias("b"))
     seq = F.row_number().over(Window.partitionBy("mirror").orderBy("scheduled_for"))
     return per_day.select("mirror", "scheduled_for", F.col("b.fetch_id").alias("fetch_id"),
-                          seq.alias("seq"))
+                          "b.lines", "b.bytes", seq.alias("seq"))
 
 
 def file_routes(fetches: DataFrame, lines: DataFrame, checks: DataFrame) -> DataFrame:
@@ -248,16 +248,20 @@ def file_route_rows(fetches: DataFrame, lines: DataFrame, checks: DataFrame) ->
 
 
 def marked_files(used: DataFrame) -> DataFrame:
-    """``used`` with ``merged_files``, a digest of the mirror's files up to and including each one."""
+    """``used`` with ``merged_files``, a digest of the mirror's files up to and including each one.
+
+    It covers the files' sizes, so lines that arrive after a file was merged change it.
+    """
     so_far = Window.partitionBy("mirror").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return used.withColumn("merged_files", F.bit_xor(F.xxhash64("scheduled_for", "fetch_id")).over(so_far))
+    return used.withColumn("merged_files", F.bit_xor(
+        F.xxhash64("scheduled_for", "fetch_id", "lines", "bytes")).over(so_far))
 
 
 def merged_files(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Per mirror of ``stored`` the number of the last file merged (``done``).
 
-    A mirror whose merged files have changed since, as when an older day's file
-    arrives late, is left out: its table is built again from all its files.
+    A mirror whose merged files have changed since, as when an older day's file or
+    more lines of a merged one arrive late, is left out: its table is built again from all its files.
     """
     marks = stored.select("mirror", *MERGED_MARKS).distinct()
     return files.withColumnRenamed("scheduled_for", "merged_until").join(

@@ -125,6 +125,15 @@ def publish_build(spark: SparkSession, base_dir: str, root: str | None = None) -
     return publish_folder(spark, base_dir, root)[0]
 
 
+def stored_routes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame | None:
+    """The published route table for a folder's raw tables, or None where it is out of date."""
+    stamp = input_stamp(spark, [table_path(base_dir, AIRPORTS_TABLE), table_path(base_dir, ROUTES_TABLE)])
+    try:
+        return spark.read.parquet(current_path(spark, root or warehouse_dir(spark), PUBLISHED_TABLE, stamp))
+    except TableMissingError:
+        return None
+
+
 def published_routes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The published route table for a folder's raw tables, rebuilt only when it is out of date.
 
@@ -132,11 +141,5 @@ def published_routes(spark: SparkSession, base_dir: str, root: str | None = None
     (same paths, sizes and modification times); otherwise the build runs with
     its gates and a new version is published first.
     """
-    root = root or warehouse_dir(spark)
-    stamp = input_stamp(spark, [table_path(base_dir, AIRPORTS_TABLE), table_path(base_dir, ROUTES_TABLE)])
-    try:
-        return spark.read.parquet(current_path(spark, root, PUBLISHED_TABLE, stamp))
-    except TableMissingError:
-        pass
-    airports_raw, routes_raw = load_raw_tables(spark, base_dir)
-    return spark.read.parquet(publish_routes(airports_raw, routes_raw, root, stamp)[0].path)
+    stored = stored_routes(spark, base_dir, root)
+    return stored if stored is not None else spark.read.parquet(publish_build(spark, base_dir, root).path)

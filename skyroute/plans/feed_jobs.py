@@ -126,12 +126,13 @@ def feed_snapshot_build(fetches: DataFrame, lines: DataFrame,
     non-numeric airport id on a named row stops the build, naming the mirror.
     """
     checks = fd.file_checks(fetches, lines)
-    chosen = latest_complete_files(fetches, lines, checks).select("mirror", "dataset", "fetch_id")
+    chosen = materialize(latest_complete_files(fetches, lines, checks).select("mirror", "dataset", "fetch_id"))
+    wanted = fetches.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
     a_files = chosen.where(F.col("dataset") == "airports").select("fetch_id", "mirror")
     r_files = chosen.where(F.col("dataset") == "routes").select("fetch_id", "mirror")
-    airports_raw = fd.parse_airport_lines(fetches, lines).join(a_files, "fetch_id") \
-        .select("mirror", *AIRPORT_RAW_COLUMNS)
-    routes_raw = fd.parse_route_lines(fetches, lines).join(r_files, "fetch_id") \
+    airports_raw = materialize(fd.parse_airport_lines(wanted, lines).join(a_files, "fetch_id")
+                               .select("mirror", *AIRPORT_RAW_COLUMNS))
+    routes_raw = fd.parse_route_lines(wanted, lines).join(r_files, "fetch_id") \
         .select("mirror", *ROUTE_RAW_COLUMNS)
 
     bad = airports_raw.where(bad_airport_id()).agg(

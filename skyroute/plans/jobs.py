@@ -28,16 +28,20 @@ from skyroute.operators.enrich import (
     merge_routes, orphan_audit as orphan_counts, orphan_routes as orphan_route_rows, recover_routes,
     with_distance,
 )
+from skyroute.operators.nearest import alternate_airports as nearest_airports
 from skyroute.plans import analysis as report
 from skyroute.plans.build import (
     RouteBuild, build_from_folder, build_routes, publish_build, publish_folder, published_routes,
+    stored_routes,
 )
 from skyroute.schemas import AIRPORTS_SCHEMA, FILE_NULL_TOKENS, MERGED_COLUMNS, ROUTES_SCHEMA
 from skyroute.session import materialize, run_id, warehouse_dir
 from skyroute.sources.published import (
     column_metadata, publish_table,
 )
-from skyroute.sources.raw import load_raw_tables
+from skyroute.sources.raw import (
+    AIRPORTS_TABLE, ROUTES_TABLE, load_raw_tables, read_airports_table, read_routes_table, table_path,
+)
 from skyroute.sources.staged import read_staged_csv, write_staged_csv
 
 log = logging.getLogger(__name__)
@@ -56,6 +60,14 @@ def _distances(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_distance(_merged(spark, base_dir))
 
 
+def _airports_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_airports_table(spark, table_path(base_dir, AIRPORTS_TABLE))
+
+
+def _routes_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_routes_table(spark, table_path(base_dir, ROUTES_TABLE))
+
+
 def _quarantine(df: DataFrame, name: str) -> DataFrame:
     """Publish rows set aside by a job as a quarantine table and return the stored rows."""
     spark = df.sparkSession
@@ -67,7 +79,7 @@ def _quarantine(df: DataFrame, name: str) -> DataFrame:
 
 def normalize_nulls_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw airport row with null tokens turned into nulls."""
-    airports_raw, _ = load_raw_tables(spark, base_dir)
+    airports_raw = _airports_raw(spark, base_dir)
     return normalize_nulls(airports_raw)
 
 
@@ -92,7 +104,7 @@ def clean_airports_job(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows kept and removed by each rule are logged; the staged table is headed
     CSV in a folder of this run's own under the warehouse's ``staged`` folder.
     """
-    airports_raw, _ = load_raw_tables(spark, base_dir)
+    airports_raw = _airports_raw(spark, base_dir)
     _report_funnel("airports", check_airports(airports_raw), AIRPORT_STEPS)
     airports = clean_airports(airports_raw)
     write_staged_csv(airports, f"{_staging(spark)}/airports")
@@ -105,7 +117,7 @@ def clean_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows kept and removed by each rule, and the direct routes before the joins,
     are logged.
     """
-    _, routes_raw = load_raw_tables(spark, base_dir)
+    routes_raw = _routes_raw(spark, base_dir)
     counts = check_routes(routes_raw)
     _report_funnel("routes", counts, ROUTE_STEPS)
     log.info("routes direct (0 stops) before the joins: %d", counts["direct"])
@@ -116,19 +128,19 @@ def clean_routes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parsed_route_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each distinct raw airport id text of the route file parses."""
-    _, routes_raw = load_raw_tables(spark, base_dir)
+    routes_raw = _routes_raw(spark, base_dir)
     return parse_ids(routes_raw)
 
 
 def rejected_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw airport rows removed by cleaning, with their reason, stored as a quarantine table."""
-    airports_raw, _ = load_raw_tables(spark, base_dir)
+    airports_raw = _airports_raw(spark, base_dir)
     return _quarantine(rejected_airport_rows(airports_raw), "rejected_airports")
 
 
 def rejected_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw route rows removed by cleaning, with their reason, stored as a quarantine table."""
-    _, routes_raw = load_raw_tables(spark, base_dir)
+    routes_raw = _routes_raw(spark, base_dir)
     return _quarantine(rejected_route_rows(routes_raw), "rejected_routes")
 
 
@@ -357,17 +369,24 @@ def duplicate_airport_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_route_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw route lines that occur more than once."""
-    _, routes_raw = load_raw_tables(spark, base_dir)
+    routes_raw = _routes_raw(spark, base_dir)
     return net.duplicate_route_rows(routes_raw)
 
 
 def coordinate_range_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean airports with coordinates outside the valid range."""
-    airports_raw, _ = load_raw_tables(spark, base_dir)
+    airports_raw = _airports_raw(spark, base_dir)
     check_airports(airports_raw)
     return net.coordinate_range_audit(clean_airports(airports_raw))
 
 
+def alternate_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three nearest other airports of every airport, to divert to when it closes."""
+    airports_raw = _airports_raw(spark, base_dir)
+    check_airports(airports_raw)
+    return nearest_airports(clean_airports(airports_raw))
+
+
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first clean airport and the first three published routes."""
     b = _build(spark, base_dir)
@@ -376,7 +395,7 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def codeshare_partners(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each airline, the airlines that fly the legs it only sells."""
-    _, routes_raw = load_raw_tables(spark, base_dir)
+    routes_raw = _routes_raw(spark, base_dir)
     return net.codeshare_partners(clean_routes(routes_raw, keep=("codeshare",)))
 
 
@@ -406,13 +425,19 @@ def null_token_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality reports
 
 def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows kept and removed by each cleaning rule, for airports, routes and the joins."""
+    """Rows kept and removed by each cleaning rule, for airports, routes and the joins.
+
+    The joined rows are counted in the published table where it is up to date.
+    """
     airports_raw, routes_raw = load_raw_tables(spark, base_dir)
     a_counts = airport_stage_counts(airports_raw).first().asDict()
     r_counts = route_stage_counts(routes_raw).first().asDict()
     merged_rows = None
     if a_counts["bad_id"] == 0:
-        merged_rows = merge_for_counts(airports_raw, routes_raw, a_counts).count()
+        merged = stored_routes(spark, base_dir)
+        if merged is None:
+            merged = merge_for_counts(airports_raw, routes_raw, a_counts)
+        merged_rows = merged.count()
     return qa.cleaning_funnel(spark, a_counts, r_counts, merged_rows)
 
 

@@ -100,6 +100,7 @@ def _read_headerless_csv(spark: SparkSession, path: str, schema, multi_line: boo
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _WHOLE_LINE)
+        .option("columnPruning", "false")  # else fields beyond the columns in use go unnoticed
         .option("multiLine", str(multi_line).lower())
         .option("encoding", "UTF-8")
         .csv(path)
@@ -108,9 +109,10 @@ def _read_headerless_csv(spark: SparkSession, path: str, schema, multi_line: boo
     # fine; a line with too many fields has lost some, so it stops the read.
     line = F.col(_WHOLE_LINE)
     spoiled = line.isNotNull() & (F.size(raw_fields(clean_line(line))) > len(schema))
-    first, *others = schema.names
-    stop = F.raise_error(F.concat(F.lit(f"more than {len(schema)} fields in the line: "), line))
-    return lines.select(F.when(spoiled, stop.cast("string")).otherwise(F.col(first)).alias(first), *others)
+    # Naming the first field also keeps Spark from reading nothing but whole lines, which it refuses.
+    stop = F.raise_error(F.concat(F.lit(f"more than {len(schema)} fields in the line of "),
+                                  F.coalesce(F.col(schema.names[0]), F.lit("?")), F.lit(": "), line))
+    return lines.where(F.when(spoiled, stop.cast("boolean")).otherwise(F.lit(True))).select(*schema.names)
 
 
 def scan_airports_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
