@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroute.llm.hashing import hash_share
 from skyroute.llm.linking import (
     block_count, block_of, by_block, components, smallest_connected, whole_groups,
 )
@@ -142,7 +143,7 @@ def near_duplicates(vectors: DataFrame, limit: float = 0.98, key: str = "vec_id"
         return rows.select(F.col("k").alias(key), F.lit(0).cast("long").alias("n_links"),
                            F.col("k").alias("component_id"), F.lit(True).alias("kept"))
     sample = [r["v"] for r in distinct.select("v", F.xxhash64("node").alias("h"))
-              .orderBy("h").limit(fit_rows).select("v").toLocalIterator()]
+              .where(F.col("h") <= hash_share(fit_rows, total)).orderBy("h").limit(fit_rows).select("v").toLocalIterator()]
     dims = max(set(map(len, sample)), key=list(map(len, sample)).count)
     units = np.array([v for v in sample if len(v) == dims])
     units /= np.abs(units).max(axis=1, keepdims=True)

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroute.llm.hashing import hash_share
+
 FIT_ROWS = 3_000
 FEATURE_BITS = 16
 KEEP_FROM = 0.5
@@ -184,7 +186,9 @@ def score_quality(docs: DataFrame, keep_from: float = KEEP_FROM, fit_rows: int =
     patterns = np.array([[vote == "1" for vote in r["votes"]] for r in counted])
     good = label_model(patterns, np.array([r["n"] for r in counted], float))
     likely = {r["votes"]: chance for r, chance in zip(counted, good)}
-    sample = [r["t"] for r in filled.orderBy(F.xxhash64("k", "t")).limit(fit_rows).select("t").collect()]
+    place = hash_share(fit_rows, sum(r["n"] for r in counted))
+    sample = [r["t"] for r in filled.withColumn("h", F.xxhash64("k", "t")).where(F.col("h") <= place)
+              .groupBy("h").agg(F.first("t").alias("t")).orderBy("h").limit(fit_rows).collect()]
     labellers = Labellers()
     scorer = fit_scorer(sample, np.array([likely[labellers.objections(t)] for t in sample]))
     score = F.pandas_udf(scorer.score, "double")
