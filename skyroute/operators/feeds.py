@@ -220,6 +220,28 @@ def route_lifetimes(fetches: DataFrame, lines: DataFrame, checks: DataFrame) ->
     )
 
 
+def route_survival(fetches: DataFrame, lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """The share of new routes that survives each age: ``age_days, at_risk, ended, survival`` (Kaplan-Meier).
+
+    A route is new if its mirror's first used file lacks it, and has ended at the first
+    used file after the last one that holds it. Routes still served count as at risk up
+    to their present age, so that young ones don't pass for short-lived.
+    """
+    used = used_route_files(fetches, checks)
+    lives = file_routes(fetches, lines, checks).groupBy("mirror", *ROUTE_KEY).agg(
+        F.min("seq").alias("first"), F.max("seq").alias("last"),
+        F.min("scheduled_for").alias("born"), F.max("scheduled_for").alias("seen")).where("first > 1")
+    after = used.select("mirror", (F.col("seq") - 1).alias("last"), F.col("scheduled_for").alias("gone"))
+    seconds = F.unix_timestamp(F.coalesce("gone", "seen")) - F.unix_timestamp("born")
+    ages = lives.join(after, ["mirror", "last"], "left").groupBy(
+        F.floor(seconds / 86_400).cast("int").alias("age_days")).agg(
+        F.count(F.lit(1)).alias("routes"), F.count("gone").alias("ended"))
+    # One row an age is left, so these windows are as short as the log has days.
+    older, younger = Window.orderBy(F.desc("age_days")), Window.orderBy("age_days")
+    return ages.withColumn("at_risk", F.sum("routes").over(older)).where("ended > 0").select(
+        "age_days", "at_risk", "ended", F.product(1 - F.col("ended") / F.col("at_risk")).over(younger).alias("survival"))
+
+
 UPSERT_COLUMNS = ["mirror", *ROUTE_KEY, "codeshare", "stops", "equipment", "first_seen"]
 
 

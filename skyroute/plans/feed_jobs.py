@@ -77,6 +77,12 @@ def route_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
     return fd.route_lifetimes(fetches, lines, checks)
 
 
+def route_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long new routes last: the share that survives each number of days."""
+    fetches, lines, checks = _checked(spark, base_dir)
+    return fd.route_survival(fetches, lines, checks)
+
+
 def incremental_route_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored per-route table of the folder's mirrors, with new daily route files merged into it.
 

@@ -29,6 +29,7 @@ from skyroute.operators.enrich import (
     with_distance,
 )
 from skyroute.operators.nearest import alternate_airports as nearest_airports
+from skyroute.operators.rivals import similar_airlines as closest_rivals
 from skyroute.plans import analysis as report
 from skyroute.plans.build import (
     RouteBuild, build_from_folder, build_routes, publish_build, publish_folder, published_routes,
@@ -387,6 +388,11 @@ def alternate_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_airports(clean_airports(airports_raw))
 
 
+def similar_airlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each airline's five closest rivals by the legs that both fly."""
+    return closest_rivals(_merged(spark, base_dir))
+
+
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first clean airport and the first three published routes."""
     b = _build(spark, base_dir)
