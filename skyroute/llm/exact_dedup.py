@@ -1,9 +1,9 @@
 """Exact duplicates through recipes of content-defined chunks.
 
 A text is cut where its content says so (at the first line or sentence end after
-a minimum length), so equal passages give equal chunks. A text's recipe is the
-ordered list of its chunks' identifiers. Identifiers are short hashes that are
-verified first: chunk texts are de-duplicated, map-side before they move, and an
+a minimum length, or after 8,192 characters without one), so equal passages give
+equal chunks. A text's recipe is the ordered list of its chunks' identifiers.
+Identifiers are short hashes that are verified first: chunk texts are de-duplicated, map-side before they move, and an
 identifier that stands for two different texts makes all identifiers longer.
 After that equal recipes mean equal texts, and only recipes are compared: a long
 document never moves as a whole, and a passage shared by many moves once a task.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyroute.session import materialize
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-CHUNK = r"(?s).{1024,8192}?(?:\n|[.!?] |\z)|.+"
+CHUNK = r"(?s).{1024,8192}?(?:\n|[.!?] |\z)|.{1,8192}"
 
 
 def normalised(text: Column) -> Column:

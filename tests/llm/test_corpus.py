@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyroute.llm import near_dedup, toxicity
 from skyroute.llm.embedding_dedup import near_duplicates
-from skyroute.llm.exact_dedup import exact_duplicates
+from skyroute.llm.exact_dedup import chunks, exact_duplicates
 from skyroute.llm.licenses import NOTICES, NoticeFinder, align, find_notices
 from skyroute.llm.near_dedup import near_duplicate_texts
 from skyroute.llm.piece_codec import encode_decode
@@ -91,6 +91,12 @@ def test_exact_duplicates(odd, empty):
     assert exact_duplicates(empty).count() == 0
 
 
+def test_chunking_goes_on_after_an_unbroken_stretch(spark):
+    text = "x" * 20_000 + ". " + "A sentence of some words. " * 400
+    found = spark.createDataFrame([(text,)], "t string").select(chunks(F.col("t")).alias("c")).first().c
+    assert "".join(found) == text and max(map(len, found)) <= 8_194 and len(found) > 8
+
+
 def test_identifiers_that_collide_are_replaced(spark):
     frame = docs(spark, [(1, "one", "a"), (2, "two", "a"), (3, "ONE", "a")])
     same = exact_duplicates(frame, candidates=[lambda c: F.lit(0), lambda c: F.sha2(c, 256)])
