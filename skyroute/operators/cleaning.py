@@ -85,21 +85,26 @@ def clean_airports(raw: DataFrame, keep: tuple[str, ...] = (),
     )
 
 
-def airport_stage_counts(raw: DataFrame, text_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """One row: ``read``, ``id_and_name``, ``bad_id`` and ``coordinates`` row counts.
+def airport_stage_metrics(text_tokens: tuple[str, ...] = NULL_TOKENS) -> list[Column]:
+    """Aggregate expressions for ``read``, ``id_and_name``, ``bad_id`` and ``coordinates``.
 
     ``coordinates`` counts rows with an id, a name and both coordinates among
     rows whose id is a number.
     """
     flags = _airport_flags(text_tokens)
-    return raw.agg(
+    return [
         F.count(F.lit(1)).alias("read"),
         F.count_if(flags["has_id_name"]).alias("id_and_name"),
         F.count_if(flags["has_id_name"] & flags["id_value"].isNull()).alias("bad_id"),
         F.count_if(
             flags["has_id_name"] & flags["id_value"].isNotNull() & flags["has_coords"]
         ).alias("coordinates"),
-    )
+    ]
+
+
+def airport_stage_counts(raw: DataFrame, text_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """One row with the counts of :func:`airport_stage_metrics`."""
+    return raw.agg(*airport_stage_metrics(text_tokens))
 
 
 def rejected_airports(raw: DataFrame) -> DataFrame:

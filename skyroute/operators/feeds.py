@@ -290,6 +290,12 @@ def merged_files(files: DataFrame, stored: DataFrame) -> DataFrame:
         marks, ["mirror", *MERGED_MARKS]).select("mirror", F.col("seq").alias("done"))
 
 
+def newest_marks(files: DataFrame) -> DataFrame:
+    """Per mirror the marks that a stored table bears once all of ``files`` are merged."""
+    newest = files.groupBy("mirror").agg(F.max(F.struct("seq", "scheduled_for", "merged_files")).alias("f"))
+    return newest.select("mirror", F.col("f.scheduled_for").alias("merged_until"), "f.merged_files")
+
+
 def merge_new_files(fetches: DataFrame, lines: DataFrame, files: DataFrame, done: DataFrame,
                     stored: DataFrame) -> DataFrame:
     """The stored route table with every file merged that it doesn't hold yet, by key.

@@ -27,15 +27,17 @@ def _require_rows(published: DataFrame) -> None:
         raise QualityGateError("the published route table has no rows")
 
 
-def network_summary(published: DataFrame) -> DataFrame:
+def network_summary(published: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """One row: counts, direct share and distance statistics of the published routes.
 
     The four distance statistics are null unless the distances sum to more than 0.
+    With ``groups``, one row for each of their values that has routes.
     """
-    _require_rows(published)
+    if not groups:
+        _require_rows(published)
     narrow = materialize(with_distance(published).select(
-        "airline", "source_airport_id", "dest_airport_id", "source_country", "stops", "distance_km"))
-    basic = narrow.agg(
+        *groups, "airline", "source_airport_id", "dest_airport_id", "source_country", "stops", "distance_km"))
+    basic = narrow.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("total_routes"),
         F.count_distinct("airline").alias("airlines"),
         F.count_distinct("source_airport_id").alias("source_airports"),
@@ -47,10 +49,10 @@ def network_summary(published: DataFrame) -> DataFrame:
         F.max("distance_km").alias("__max"),
         F.sum("distance_km").alias("__total"),
     )
-    median = exact_median(narrow, "distance_km", alias="__median")
+    median = exact_median(narrow, "distance_km", groups, alias="__median", broadcast_groups=False)
     positive = F.col("__total") > 0
-    return basic.join(median, how="left").select(
-        "total_routes", "airlines", "source_airports", "dest_airports", "source_countries",
+    return basic.join(median, list(groups) or None, "left").select(
+        *groups, "total_routes", "airlines", "source_airports", "dest_airports", "source_countries",
         "direct_routes",
         F.try_divide(F.col("direct_routes") * 100.0, F.col("total_routes")).alias("direct_pct"),
         F.when(positive, F.col("__mean")).alias("mean_km"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,27 @@ def route_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     return fd.route_survival(fetches, lines, checks)
 
 
+def merged_table(spark: SparkSession, base_dir: str, name: str, schema: str, files: DataFrame,
+                 merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The stored table ``name`` of the folder's mirrors, with new daily ``files`` merged into it.
+
+    ``merge`` gets the marked files, the number of the last merged one for each mirror
+    and the stored rows. A run without news stores nothing.
+    """
+    root, stamp = warehouse_dir(spark), table_path(base_dir, LINES_TABLE)
+    try:
+        stored = spark.read.parquet(current_path(spark, root, name, stamp))
+    except TableMissingError:
+        stored = spark.createDataFrame([], schema)
+    files = materialize(fd.marked_files(files))
+    marks = ["mirror", *fd.MERGED_MARKS]
+    due, held = fd.newest_marks(files), stored.select(*marks).distinct()
+    if due.join(held, marks, "left_anti").isEmpty() and held.join(due, marks, "left_anti").isEmpty():
+        return stored
+    merged = merge(files, materialize(fd.merged_files(files, stored)), stored)
+    return spark.read.parquet(publish_table(merged, root, name, stamp=stamp).path)
+
+
 def incremental_route_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored per-route table of the folder's mirrors, with new daily route files merged into it.
 
@@ -90,18 +113,9 @@ def incremental_route_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     files stores nothing.
     """
     fetches, lines, checks = _checked(spark, base_dir)
-    root, stamp = warehouse_dir(spark), table_path(base_dir, LINES_TABLE)
-    try:
-        stored = spark.read.parquet(current_path(spark, root, MIRROR_ROUTES, stamp))
-    except TableMissingError:
-        stored = spark.createDataFrame([], fd.STORED_SCHEMA)
-    files = materialize(fd.marked_files(fd.used_route_files(fetches, checks)))
-    done = materialize(fd.merged_files(files, stored))
-    newest = files.groupBy("mirror").agg(F.max("seq").alias("done"))
-    if not newest.join(done, ["mirror", "done"], "left_anti").isEmpty():
-        merged = fd.merge_new_files(fetches, lines, files, done, stored)
-        stored = spark.read.parquet(publish_table(merged, root, MIRROR_ROUTES, stamp=stamp).path)
-    return stored.select(*fd.UPSERT_COLUMNS)
+    return merged_table(
+        spark, base_dir, MIRROR_ROUTES, fd.STORED_SCHEMA, fd.used_route_files(fetches, checks),
+        lambda files, done, stored: fd.merge_new_files(fetches, lines, files, done, stored)).select(*fd.UPSERT_COLUMNS)
 
 
 def rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
