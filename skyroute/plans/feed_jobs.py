@@ -137,31 +137,42 @@ def latest_complete_files(fetches: DataFrame, lines: DataFrame, checks: DataFram
     return fd.latest_passing_fetch(fetches, good)
 
 
+def chosen_files(fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """``mirror, dataset, fetch_id`` of :func:`latest_complete_files`, stored for repeated use."""
+    checks = fd.file_checks(fetches, lines)
+    return materialize(latest_complete_files(fetches, lines, checks).select("mirror", "dataset", "fetch_id"))
+
+
+def mirror_airports(fetches: DataFrame, lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The clean airports of each mirror's chosen airport file, with ``mirror``.
+
+    A non-numeric airport id on a named row stops the build, naming the mirror.
+    """
+    files = chosen.where(F.col("dataset") == "airports").select("fetch_id", "mirror")
+    wanted = fetches.join(files, "fetch_id", "left_semi")
+    raw = materialize(fd.parse_airport_lines(wanted, lines).join(files, "fetch_id")
+                      .select("mirror", *AIRPORT_RAW_COLUMNS))
+    bad = raw.where(bad_airport_id()).agg(
+        F.count_distinct("mirror").alias("mirrors"), F.min("mirror").alias("first")).first()
+    if bad["mirrors"]:
+        raise CleaningError(f"airports_id: non-numeric airport ids in the files of {bad['mirrors']} "
+                            f"mirrors, such as {bad['first']}")
+    return clean_airports(raw, keep=("mirror",))
+
+
 def feed_snapshot_build(fetches: DataFrame, lines: DataFrame,
                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Each mirror's merged route table from its latest complete airport and route files.
 
     The chosen files are parsed, cleaned with the airport and route rules and
-    joined within their mirror (mirror plus airport id is the join key). A
-    non-numeric airport id on a named row stops the build, naming the mirror.
+    joined within their mirror (mirror plus airport id is the join key).
     """
-    checks = fd.file_checks(fetches, lines)
-    chosen = materialize(latest_complete_files(fetches, lines, checks).select("mirror", "dataset", "fetch_id"))
-    wanted = fetches.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-    a_files = chosen.where(F.col("dataset") == "airports").select("fetch_id", "mirror")
+    chosen = chosen_files(fetches, lines)
+    airports = mirror_airports(fetches, lines, chosen)
     r_files = chosen.where(F.col("dataset") == "routes").select("fetch_id", "mirror")
-    airports_raw = materialize(fd.parse_airport_lines(wanted, lines).join(a_files, "fetch_id")
-                               .select("mirror", *AIRPORT_RAW_COLUMNS))
+    wanted = fetches.join(r_files, "fetch_id", "left_semi")
     routes_raw = fd.parse_route_lines(wanted, lines).join(r_files, "fetch_id") \
         .select("mirror", *ROUTE_RAW_COLUMNS)
-
-    bad = airports_raw.where(bad_airport_id()).agg(
-        F.count_distinct("mirror").alias("mirrors"), F.min("mirror").alias("first")).first()
-    if bad["mirrors"]:
-        raise CleaningError(f"airports_id: non-numeric airport ids in the files of {bad['mirrors']} "
-                            f"mirrors, such as {bad['first']}")
-
-    airports = clean_airports(airports_raw, keep=("mirror",))
     routes = clean_routes(routes_raw, keep=("mirror",))
     small = airports.count() <= max_broadcast_rows
 
