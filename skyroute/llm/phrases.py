@@ -36,7 +36,7 @@ TOP = 2_000
 COVERED_PERCENT = 50
 UNKNOWN_LANG = "und"
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20    # text whose sequences a task holds at once
 PART_BYTES = 16 << 20   # text per part: about 7 million sequences, of which a tenth must fit
 MARK_BITS = 28          # the bitmap of survivors takes 32 MB, whatever the corpus
 MARK_BLOCKS = 16
