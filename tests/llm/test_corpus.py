@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyroute.llm import near_dedup, toxicity
+from skyroute.llm import embedding_dedup, near_dedup, toxicity
 from skyroute.llm.embedding_dedup import near_duplicates
 from skyroute.llm.exact_dedup import chunks, exact_duplicates
 from skyroute.llm.licenses import NOTICES, NoticeFinder, align, find_notices
@@ -219,6 +219,22 @@ def test_embeddings_equal_brute_force(spark):
     assert near_duplicates(frame.where("false")).count() == 0
 
 
+def test_embeddings_are_sent_a_bounded_number_of_times(spark, monkeypatch):
+    sent = []
+    deal = embedding_dedup.by_block
+
+    def counted(rows, key):
+        sent.append(rows.count())
+        return deal(rows, key)
+
+    monkeypatch.setattr(embedding_dedup, "by_block", counted)
+    vectors = np.random.default_rng(2).normal(size=(3_000, 16))
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>, label int").repartition(4)
+    assert near_duplicates(frame, cell_rows=50).where("n_links = 0").count() > 2_900
+    assert sent == [3_000]  # once each, into however many cells they fall
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     rng = random.Random(2)
     rows, labels = [], []
