@@ -6,6 +6,8 @@ from collections import defaultdict
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from skyroute.operators.demand import least_squares, route_demand
 from skyroute.operators.nearest import alternate_airports
 from skyroute.operators.resilience import closure_impact, legs_between
@@ -22,6 +24,14 @@ def three_nearest(places):
         (km(places[a], places[b]), b) for b in places if a != b)[:3])}
 
 
+def test_nearest_airports_broadcast_no_table_of_airports(spark, capsys):
+    frame = spark.range(50).selectExpr("id as airport_id", "id * 1.5 as latitude", "id * 2.5 as longitude").withColumns(
+        {c: F.col(c).cast("double") for c in ("latitude", "longitude")})
+    alternate_airports(frame).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_nearest_airports_equal_brute_force(spark):
     rng = random.Random(6)
     places = {i: (rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(120)}
