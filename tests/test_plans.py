@@ -7,9 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from skyroute.operators import aggregates as agg
+from skyroute.operators import joins
 from skyroute.operators.cleaning import airport_stage_counts
+from skyroute.operators.enrich import merge_routes
 from skyroute.operators.joins import lookup_join
 from skyroute.plans.build import build_from_folder
+from skyroute.schemas import AIRPORTS_SCHEMA, ROUTES_SCHEMA
 from skyroute.sources.raw import table_path
 
 from conftest import data_dir
@@ -60,3 +63,13 @@ def test_salted_join_matches_the_plain_join(spark):
                        hot_share=0.1)
     assert left.where(F.col("name").isNull()).count() == 1
     assert left.count() == len(expected) + 1
+
+
+def test_frequent_airports_are_counted_before_the_joins(spark, monkeypatch):
+    counted = []
+    count = joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda fact, *rest: counted.append(fact.columns) or count(fact, *rest))
+    airports = spark.createDataFrame([(i, f"n{i}", "c", "k", "i", "o", 1.0, 2.0, 3.0) for i in range(4)], AIRPORTS_SCHEMA)
+    routes = spark.createDataFrame([("A", 1, i % 4, 0, 0, None) for i in range(20)], ROUTES_SCHEMA)
+    assert merge_routes(routes, airports, 4, max_broadcast_rows=0).count() == 20
+    assert counted == [routes.columns] * 2
