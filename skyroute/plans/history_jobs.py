@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyroute.operators import feeds as fd
 from skyroute.operators import history as hs
 from skyroute.operators.cleaning import clean_airports, clean_routes
-from skyroute.operators.joins import lookup_join
+from skyroute.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from skyroute.plans.analysis import SUMMARY_COLUMNS, network_summary
 from skyroute.plans.feed_jobs import load_feeds, merged_table
 from skyroute.plans.refresh import with_retries
@@ -68,7 +68,8 @@ def airport_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "merge airport versions").select(*hs.VERSION_COLUMNS)
 
 
-def summarize_days(fetches: DataFrame, lines: DataFrame, days: DataFrame) -> DataFrame:
+def summarize_days(fetches: DataFrame, lines: DataFrame, days: DataFrame,
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """The network summary of each of ``days``, built from that day's ``airport_file`` and ``route_file`` only.
 
     All days are built in one set of joins, on the day's route file and the airport id.
@@ -80,11 +81,15 @@ def summarize_days(fetches: DataFrame, lines: DataFrame, days: DataFrame) -> Dat
     airports = clean_airports(fd.parse_airport_lines(wanted, lines).join(files, "fetch_id"), keep=("day",))
     places = materialize(airports.select(F.struct("day", "airport_id").alias("place"), "country", "latitude", "longitude"))
     rows = places.count()
-    routes = clean_routes(fd.parse_route_lines(wanted, lines).join(files, "fetch_id"), keep=(*DAY, "day"))
+    # Stored, since past the broadcast bound frequent airports are counted for each end before the joins.
+    routes = parsed = materialize(clean_routes(
+        fd.parse_route_lines(wanted, lines).join(files, "fetch_id"), keep=(*DAY, "day")).select(
+        *DAY, "day", "airline", "source_airport_id", "dest_airport_id", "stops"))
     for role in ("source", "dest"):
+        end = F.struct("day", F.col(f"{role}_airport_id").alias("airport_id"))
         ends = places.select("place", *[F.col(c).alias(f"{role}_{c}") for c in places.columns[1:]])
-        routes = lookup_join(routes.withColumn("end", F.struct("day", F.col(f"{role}_airport_id").alias("airport_id"))),
-                             ends, "end", "place", "inner", rows).drop("end")
+        routes = lookup_join(routes.withColumn("end", end), ends, "end", "place", "inner", rows, max_broadcast_rows,
+                             counted=parsed.select(end.alias("end"))).drop("end")
     return network_summary(routes, tuple(DAY))
 
 

@@ -7,6 +7,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from skyroute.operators import feeds as fd
+from skyroute.operators import history as hs
 from skyroute.operators.cleaning import CleaningError, check_airports, clean_airports, clean_routes
 from skyroute.operators.enrich import merge_routes
 from skyroute.plans import history_jobs as hj
@@ -105,3 +106,18 @@ def test_every_day_has_its_network_or_a_reason(spark):
     version = current_path(spark, warehouse_dir(spark), hj.NETWORK_DAYS, hj._stamp(folder))
     hj.network_history(spark, folder)
     assert current_path(spark, warehouse_dir(spark), hj.NETWORK_DAYS, hj._stamp(folder)) == version
+
+
+def test_days_past_the_broadcast_bound_parse_their_routes_once(spark, monkeypatch, capsys):
+    fetches, lines, daily = hj._daily(spark, os.path.join(data_dir(), "sf0.001"))
+    days = hs.network_days(fetches, daily).where("left_out is null")
+    expected = [tuple(r) for r in hj.summarize_days(fetches, lines, days).collect()]
+    join, counted = hj.lookup_join, []
+    monkeypatch.setattr(hj, "lookup_join", lambda *a, **k: counted.append(k.get("counted", a[0])) or join(*a, **k))
+    got = [tuple(r) for r in hj.summarize_days(fetches, lines, days, max_broadcast_rows=0).collect()]
+    assert expected and same_rows(got, expected) == (True, "")
+    capsys.readouterr()
+    for routes in counted:
+        routes.explain()
+    plans = capsys.readouterr().out
+    assert len(counted) == 2 and plans.count("Scan ExistingRDD") == 2 and "Join" not in plans and "FileScan" not in plans
