@@ -73,3 +73,11 @@ def test_frequent_airports_are_counted_before_the_joins(spark, monkeypatch):
     routes = spark.createDataFrame([("A", 1, i % 4, 0, 0, None) for i in range(20)], ROUTES_SCHEMA)
     assert merge_routes(routes, airports, 4, max_broadcast_rows=0).count() == 20
     assert counted == [routes.columns] * 2
+
+
+def test_frequent_keys_are_found_in_one_read_of_the_facts(spark, capsys):
+    fact = spark.createDataFrame([(1,)] * 30 + [(i,) for i in range(2, 12)], "k bigint")
+    hot = joins.hot_keys(fact, "k", 0.25)
+    assert [tuple(r) for r in hot.collect()] == [(1, 3)]
+    hot.explain()
+    assert "ReusedExchange" in capsys.readouterr().out.split("== Initial Plan ==")[0]
