@@ -1,12 +1,14 @@
 """Codeshare partners, recovered routes, null tokens and rejected files on small made-up inputs with known answers."""
 
+import re
+
 import pytest
 
 from skyroute.operators import feeds as fd
 from skyroute.operators.aggregates import changed_route_counts
 from skyroute.operators.cleaning import clean_airports, clean_routes
 from skyroute.operators.enrich import recover_routes
-from skyroute.operators.network import codeshare_partners
+from skyroute.operators.network import codeshare_partners, route_distance_outliers
 from skyroute.plans import refresh
 from skyroute.plans.build import build_routes
 from skyroute.schemas import FILE_NULL_TOKENS
@@ -87,3 +89,19 @@ def test_every_refresh_step_is_retried(spark, monkeypatch, tmp_path):
                                   min_bytes=1, min_rows=1, fmt="csv")
     assert stored.count() == 7
     assert sorted(failed) == sorted(["text_file_checks", *steps])
+
+
+def test_distance_outliers_broadcast_what_is_known_of_few_pairs(spark, capsys):
+    rows = [("A", 1, i, i + 1, "X", "Y", 100.0 + i) for i in range(21)] + [("A", 1, 90, 91, "X", "Y", 900.0)] + [
+        ("B", 2, 5, 6, "Y", "Y", 0.0), ("B", 2, 5, 6, None, "Y", 7.0), ("B", 2, 5, 6, "X", "X", 10.0)]
+    routes = spark.createDataFrame(rows, "airline string, airline_id long, source_airport_id long, dest_airport_id long, "
+                                         "source_country string, dest_country string, distance_km double")
+    few, many = route_distance_outliers(routes), route_distance_outliers(routes, max_broadcast_rows=0)
+    assert few.collect() == many.collect() and [tuple(r)[2:9] for r in few.collect()] == [
+        (90, 91, "X", "Y", 900.0, 110.5, 22)]
+    capsys.readouterr()
+    routes_meet_pairs = []
+    for found in (few, many):
+        found.explain()
+        routes_meet_pairs.append(re.search(r"(\w+Join)", capsys.readouterr().out.split("== Initial Plan ==")[-1])[1])
+    assert routes_meet_pairs == ["BroadcastHashJoin", "SortMergeJoin"]
