@@ -104,6 +104,19 @@ def test_two_leg_reach(spark):
         assert out[a] == (len(one), len(two))
 
 
+@pytest.mark.parametrize("hubs", [0, 3, 64])
+def test_two_leg_reach_around_hubs(spark, monkeypatch, hubs):
+    # A made-up network in which a few airports have links to most others.
+    links = [(a, b) for a in range(90) for b in range(90) if (a * 7 + b * 3) % (1 + min(a, b)) == 0]
+    monkeypatch.setattr(graph, "HUBS", hubs)
+    out = graph.two_leg_reach(spark.createDataFrame(links, "src bigint, dst bigint")).collect()
+    to = defaultdict(set)
+    for a, b in links:
+        to[a].add(b)
+    assert {r.airport_id: (r.direct, r.within_two) for r in out} == {
+        a: (len(one - {a}), len(one.union(*[to[b] for b in one]) - {a})) for a, one in to.items()}
+
+
 def test_all_pairs_min_legs(spark):
     out = {(r.origin_airport_id, r.airport_id): r.legs
            for r in graph.all_pairs_min_legs(_edges(spark)).collect()}
