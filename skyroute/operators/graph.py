@@ -21,6 +21,7 @@ from skyroute.session import materialize, run_id
 MAX_BROADCAST_VERTICES = 2_000_000
 DAMPING = 0.85
 HUBS = 64  # one bit of a long each
+MAX_PACKED = 10_000  # about so many destinations in one list
 
 
 def edges_of(merged: DataFrame) -> DataFrame:
@@ -202,12 +203,22 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-8)
     Rounds run until the largest relative change of any score is below
     ``rel_tol``; with geometric convergence at rate ``damping`` the remaining
     error is then below ``rel_tol * damping / (1 - damping)``.
+
+    An airport's destinations are packed into lists, stored in buckets by airport. Each
+    round therefore joins about one row an airport with the scores and moves no links,
+    only what each destination receives.
     """
+    spark = edges.sparkSession
     links = materialize(edges.where(F.col("src") != F.col("dst")))
     verts = materialize(vertices_of(edges))
     n = verts.count()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = materialize(links.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("f")))
+    part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / MAX_PACKED))
+    packed = links.join(out_deg, "src").groupBy("src", "deg", part.alias("part")).agg(F.collect_list("dst").alias("to"))
+    table, buckets = f"packed_links_{run_id().replace('-', '_').lower()}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (packed.select("src", "to", (1.0 / F.col("deg")).alias("f")).repartition(buckets, "src")
+     .write.format("parquet").bucketBy(buckets, "src").saveAsTable(table))
+    packed = spark.table(table)
     has_out = out_deg.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
     nodes = materialize(verts.join(_small(has_out, n), "v", "left")
                         .select("v", F.coalesce("has_out", F.lit(False)).alias("has_out")))
@@ -215,8 +226,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-8)
     base = (1.0 - damping) / n
     while True:
         s_small = _small(scores.select(F.col("v").alias("src"), "s"), n)
-        contrib = weighted.join(s_small, "src").groupBy(F.col("dst").alias("v")).agg(
-            F.sum(F.col("s") * F.col("f")).alias("c"))
+        contrib = packed.join(s_small, "src").select(F.explode("to").alias("v"), (F.col("s") * F.col("f")).alias("c")).groupBy(
+            "v").agg(F.sum("c").alias("c"))
         dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("s"), F.lit(0.0)).alias("dm"))
         new = (
             scores.join(contrib, "v", "left").crossJoin(F.broadcast(dangling))

@@ -92,6 +92,14 @@ def test_pagerank(spark):
     assert all(math.isclose(out[v], s[v], rel_tol=1e-6) for v in nodes)
 
 
+def test_pagerank_with_short_lists_and_joined_scores(spark, monkeypatch):
+    expected = {r.airport_id: r.score for r in graph.pagerank(_edges(spark), rel_tol=0.01).collect()}
+    monkeypatch.setattr(graph, "MAX_PACKED", 1)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_VERTICES", 0)
+    out = {r.airport_id: r.score for r in graph.pagerank(_edges(spark), rel_tol=0.01).collect()}
+    assert out.keys() == expected.keys() and all(math.isclose(out[v], expected[v], rel_tol=1e-9) for v in out)
+
+
 def test_two_leg_reach(spark):
     out = {r.airport_id: (r.direct, r.within_two) for r in graph.two_leg_reach(_edges(spark)).collect()}
     adj = defaultdict(set)
