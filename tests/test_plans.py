@@ -65,6 +65,22 @@ def test_salted_join_matches_the_plain_join(spark):
     assert left.count() == len(expected) + 1
 
 
+def test_more_facts_are_joined_in_more_partitions(spark, monkeypatch, capsys):
+    # Made-up rows: a third of them have no key, and key 1 holds another third.
+    fact = spark.createDataFrame([(None if i % 3 == 0 else 1 if i % 3 == 1 else i, i) for i in range(900)], "k bigint, v bigint")
+    dim = spark.createDataFrame([(i, f"n{i}") for i in range(400)], "id bigint, name string")
+    monkeypatch.setattr(joins, "MAX_PARTITION_ROWS", 50)
+    for how in ("inner", "left"):
+        expected = sorted(map(str, fact.join(dim, fact.k == dim.id, how).select("k", "v", "name").collect()))
+        joined = lookup_join(fact, dim, "k", "id", how, dim_rows=400, max_broadcast_rows=0)
+        assert sorted(map(str, joined.select("k", "v", "name").collect())) == expected
+        capsys.readouterr()
+        joined.hint("merge").explain()
+        assert capsys.readouterr().out.count(", 18), REPARTITION_BY_NUM") == 2
+    sizes = joined.where("k is null").groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 150
+
+
 def test_frequent_airports_are_counted_before_the_joins(spark, monkeypatch):
     counted = []
     count = joins.hot_keys
