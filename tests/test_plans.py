@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,25 @@ def test_frequent_keys_are_found_in_one_read_of_the_facts(spark, capsys):
     assert [tuple(r) for r in hot.collect()] == [(1, 3)]
     hot.explain()
     assert "ReusedExchange" in capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def test_only_routes_of_less_busy_airports_are_shuffled_with_their_destinations(spark, capsys):
+    # Made-up routes: half of them leave airport 1; airport 2 has two rows, and airport 9 has none.
+    airports = spark.createDataFrame(
+        [(i, f"n{i}", "c", "k", "i", "o", 1.0, 2.0, 3.0) for i in (1, 2, 2, 3, 4, 5)], AIRPORTS_SCHEMA)
+    routes = spark.createDataFrame(
+        [("A", 1, 1 if i % 2 else 2 + i % 8, (i * 7) % 10, 0, None) for i in range(80)], ROUTES_SCHEMA)
+    expected = sorted(map(str, merge_routes(routes, airports, 6).collect()))
+    for most in (1, 2, 5):
+        merged = merge_routes(routes, airports, 6, max_broadcast_rows=most)
+        assert sorted(map(str, merged.collect())) == expected
+        capsys.readouterr()
+        merged.explain()
+        assert re.search(r"BroadcastHashJoin \[source_airport_id#\d+L\], \[__lookup_key", capsys.readouterr().out)
+
+
+def test_busiest_keys_stay_within_their_bound(spark):
+    fact = spark.createDataFrame([(1,)] * 5 + [(2,)] * 3 + [(3,)] * 3 + [(4,), (None,)], "k bigint")
+    for most, keys, others in ((0, [], 12), (1, [1], 7), (2, [1], 7), (3, [1, 2, 3], 1), (4, [1, 2, 3, 4], 0)):
+        busy, rest = joins.busiest_keys(fact, "k", most)
+        assert (sorted(r[0] for r in busy.collect()), rest) == (keys, others)
