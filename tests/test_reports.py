@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 from skyroute.operators.network import preview_rows
 from skyroute.plans.analysis import analysis_panels, formatted_metrics, network_summary
@@ -36,3 +37,9 @@ def test_preview_shows_the_first_airport_and_routes(build):
     assert sorted(rows) == [("airport", 1), ("route", 1), ("route", 2), ("route", 3)]
     assert rows["airport", 1]["airport_id"] == 1 and rows["airport", 1]["name"] == "Alpha Field"
     assert [rows["route", n]["airline"] for n in (1, 2, 3)] == ["Unknown", "XA", "XA"]
+
+
+def test_preview_looks_up_airports_of_the_first_routes_only(build, capsys):
+    merged = build.merged.sparkSession.createDataFrame(build.merged.collect(), build.merged.schema)
+    preview_rows(build.airports, merged).explain()
+    assert re.search(r"Filter .*source_airport_id#\d+L (IN|=) .*dest_airport_id#\d+L (IN|=) ", capsys.readouterr().out)
