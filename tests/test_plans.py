@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyroute.operators import aggregates as agg
 from skyroute.operators import joins
 from skyroute.operators.cleaning import airport_stage_counts
-from skyroute.operators.enrich import merge_routes
+from skyroute.operators.enrich import merge_routes, orphan_flags
 from skyroute.operators.joins import lookup_join
 from skyroute.plans.build import build_from_folder
 from skyroute.schemas import AIRPORTS_SCHEMA, ROUTES_SCHEMA
@@ -120,3 +120,21 @@ def test_busiest_keys_stay_within_their_bound(spark):
     for most, keys, others in ((0, [], 12), (1, [1], 7), (2, [1], 7), (3, [1, 2, 3], 1), (4, [1, 2, 3, 4], 0)):
         busy, rest = joins.busiest_keys(fact, "k", most)
         assert (sorted(r[0] for r in busy.collect()), rest) == (keys, others)
+
+
+def _some_airports_and_routes(spark):
+    """Made-up tables: routes also name airports 7 and 8, which don't exist, or none at all."""
+    airports = spark.createDataFrame([(i, f"n{i}", "c", "k", f"I{i}", "o", 1.0, 2.0, 3.0) for i in (1, 2, 2, 3)], AIRPORTS_SCHEMA)
+    routes = spark.createDataFrame(
+        [("A", n, s, d, 0, None) for n, (s, d) in enumerate([(1, 2), (7, 1), (3, 8), (7, 8), (None, 1), (2, None)])],
+        "airline string, airline_id bigint, source_airport_id bigint, dest_airport_id bigint, stops bigint, equipment string")
+    return airports, routes
+
+
+def test_routes_are_not_shuffled_to_find_their_missing_airports(spark, capsys):
+    airports, routes = _some_airports_and_routes(spark)
+    flags = orphan_flags(routes, airports, 4, max_broadcast_rows=3)
+    found = {r.airline_id: (r.missing_source, r.missing_dest) for r in flags.collect()}
+    assert found == {0: (False, False), 1: (True, False), 2: (False, True), 3: (True, True), 4: (True, False), 5: (False, True)}
+    flags.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
