@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyroute.operators import aggregates as agg
 from skyroute.operators import joins
 from skyroute.operators.cleaning import airport_stage_counts
-from skyroute.operators.enrich import merge_routes, orphan_flags
+from skyroute.operators.enrich import merge_routes, orphan_flags, routes_to_recover
 from skyroute.operators.joins import lookup_join
 from skyroute.plans.build import build_from_folder
 from skyroute.schemas import AIRPORTS_SCHEMA, ROUTES_SCHEMA
@@ -138,3 +138,11 @@ def test_routes_are_not_shuffled_to_find_their_missing_airports(spark, capsys):
     assert found == {0: (False, False), 1: (True, False), 2: (False, True), 3: (True, True), 4: (True, False), 5: (False, True)}
     flags.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_only_routes_with_an_unknown_airport_are_recovered(spark):
+    airports, routes = _some_airports_and_routes(spark)
+    raw = routes.select("airline", *[F.col(c).cast("string") for c in ("airline_id", "source_airport_id", "dest_airport_id")])
+    lost = routes_to_recover(raw, airports, 4)
+    assert lost.columns == raw.columns
+    assert sorted(r.airline_id for r in lost.collect()) == ["1", "2", "3", "4", "5"]
